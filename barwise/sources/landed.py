@@ -24,6 +24,7 @@ from barwise.functions.parsing import (
     NUMERIC_FIELDS,
     finite_or_null,
     flatten_header,
+    is_non_finite,
     normalize_header,
     normalized_headers,
     parse_date,
@@ -82,6 +83,11 @@ def _cell(pos_col: str):
     return F.when(F.col(pos_col) > 0, F.get(F.col("cells"), F.col(pos_col) - 1))
 
 
+def _ok_lines(files: DataFrame, rows: DataFrame) -> DataFrame:
+    layouts = file_layouts(files.where(F.col("status") == "ok")).drop("status", "names")
+    return rows.select("file_id", "line_no", "cells").join(layouts, "file_id")
+
+
 def landed_bars(files: DataFrame, rows: DataFrame) -> DataFrame:
     """Every line of an 'ok' file as a typed bar, with its file's delivery metadata.
 
@@ -89,8 +95,7 @@ def landed_bars(files: DataFrame, rows: DataFrame) -> DataFrame:
     volume, run_id, delivered_at, adj_from_close. 'empty' and 'error' files
     contribute nothing; repeated and doubly landed lines are kept.
     """
-    layouts = file_layouts(files.where(F.col("status") == "ok")).drop("status", "names")
-    joined = rows.select("file_id", "line_no", "cells").join(layouts, "file_id")
+    joined = _ok_lines(files, rows)
     numbers = {f: parse_number(_cell(f"pos_{f}")) for f in NUMERIC_FIELDS}
     close = finite_or_null(numbers["close"])
     adj_from_close = F.col("pos_adj_close") == 0
@@ -145,3 +150,24 @@ def source_coverage(files: DataFrame, rows: DataFrame) -> DataFrame:
             F.coalesce("bars", F.lit(0)).cast("long").alias("bars"), "first_date", "last_date",
         )
     )
+
+
+def non_finite_counts(files: DataFrame, rows: DataFrame) -> DataFrame:
+    """Per numeric bar column: cells parsed as NaN or infinite, and NULLs left after cleaning."""
+    joined = _ok_lines(files, rows)
+    parsed = {f: parse_number(_cell(f"pos_{f}")) for f in NUMERIC_FIELDS}
+    parsed["adj_close"] = F.when(F.col("pos_adj_close") == 0, parsed["close"]).otherwise(parsed["adj_close"])
+    aggs = []
+    for f in NUMERIC_FIELDS:
+        aggs.append(F.sum(F.when(is_non_finite(parsed[f]), 1).otherwise(0)).alias(f"nf_{f}"))
+        aggs.append(F.sum(F.when(finite_or_null(parsed[f]).isNull(), 1).otherwise(0)).alias(f"null_{f}"))
+    counts = joined.agg(*aggs)
+    stacked = F.explode(F.array(*[
+        F.struct(F.lit(f).alias("column"), F.col(f"nf_{f}").alias("non_finite"), F.col(f"null_{f}").alias("nulls_after"))
+        for f in NUMERIC_FIELDS
+    ])).alias("_s")
+    return counts.select(stacked).select(
+        "_s.column",
+        F.coalesce("_s.non_finite", F.lit(0)).cast("long").alias("non_finite"),
+        F.coalesce("_s.nulls_after", F.lit(0)).cast("long").alias("nulls_after"),
+    )
