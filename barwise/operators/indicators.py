@@ -57,7 +57,9 @@ def with_row_index(df: DataFrame, order_col: str = "date", segment_rows: int = 8
     return df.withColumn("_i", idx).withColumn("_seg", F.floor(F.col("_i") / F.lit(segment_rows)))
 
 
-def _rsi(df: DataFrame, method: str, length: int, segment_rows: int, order_col: str, out: str) -> DataFrame:
+def _rsi(
+    df: DataFrame, method: str, length: int, segment_rows: int, order_col: str, out: str, keep_scale: bool = False
+) -> DataFrame:
     if method not in RSI_METHODS:
         raise ValueError(f"unknown RSI method {method!r}; use one of {RSI_METHODS}")
     w = _ordered(order_col)
@@ -106,7 +108,12 @@ def _rsi(df: DataFrame, method: str, length: int, segment_rows: int, order_col:
     den = F.coalesce(F.col("_la"), F.lit(0.0)) + F.col("_pa")
     allowed = (i >= first) & (F.col("_n") >= length) & (den > 0)
     rsi = F.when(allowed, F.lit(100.0) * num / den)
-    return df.withColumn(out, rsi).drop("_lg", "_la", "_eg", "_ea", "_pg0", "_pa0", "_fg", "_fa", "_pg", "_pa")
+    df = df.withColumn(out, rsi)
+    if keep_scale:
+        # Gain plus loss average, in price units: the decay relative to the segment start times the sums.
+        local = i - F.col("_seg") * F.lit(segment_rows)
+        df = df.withColumn("_rsi_scale", F.pow(F.lit(1.0 / r), local) * den / F.lit(float(length)))
+    return df.drop("_lg", "_la", "_eg", "_ea", "_pg0", "_pa0", "_fg", "_fa", "_pg", "_pa")
 
 
 def with_indicators(
@@ -117,6 +124,8 @@ def with_indicators(
     segment_rows: int | None = None,
     order_col: str = "date",
     columns: tuple[str, ...] = ("ma7", "ma30", "daily_return", "volatility", "rsi14"),
+    keep_row_index: bool = False,
+    keep_rsi_scale: bool = False,
 ) -> DataFrame:
     """Adds the requested indicators to a per-ticker series of (ticker, ``order_col``, close).
 
@@ -140,9 +149,11 @@ def with_indicators(
     })
     df = df.withColumn("volatility", F.stddev_samp("daily_return").over(w.rowsBetween(-29, 0)))
     if "rsi14" in columns:
-        df = _rsi(df, rsi_method, length, segment_rows, order_col, "rsi14")
+        df = _rsi(df, rsi_method, length, segment_rows, order_col, "rsi14", keep_rsi_scale)
     drop = [c for c in ("ma7", "ma30", "daily_return", "volatility") if c not in columns]
-    return df.drop("_d", "_n", "_seg", "_i", *drop)
+    if not keep_row_index:
+        drop.append("_i")
+    return df.drop("_d", "_n", "_seg", *drop)
 
 
 def indicators(stored_prices: DataFrame, rsi_method: str = "wilder") -> DataFrame:
