@@ -161,6 +161,11 @@ def indicators(stored_prices: DataFrame, rsi_method: str = "wilder") -> DataFram
     return project_mart(with_indicators(price_history(stored_prices), rsi_method=rsi_method))
 
 
+def rsi_series(series: DataFrame, order_col: str, method: str = "wilder", length: int = 14) -> DataFrame:
+    """RSI over per-ticker series of any length ordered by ``order_col`` (for example a row number)."""
+    return with_indicators(series, rsi_method=method, length=length, order_col=order_col, columns=("rsi14",))
+
+
 def project_mart(df: DataFrame) -> DataFrame:
     return df.select(*MART_COLUMNS)
 
