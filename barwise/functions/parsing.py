@@ -22,6 +22,13 @@ DECIMAL_LITERAL = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$"
 # Positive and negative infinity spellings (matched on lower-cased text).
 POS_INFINITY = r"^\+?(inf|infinity)$"
 NEG_INFINITY = r"^-(inf|infinity)$"
+# Every text that parses as a number, surrounding blanks allowed: a decimal
+# literal, NaN, or an optionally signed infinity, in any letter case.
+NUMBER_TEXT = (
+    r"^\s*([+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?"
+    r"|[nN][aA][nN]"
+    r"|[+-]?[iI][nN][fF]([iI][nN][iI][tT][yY])?)\s*$"
+)
 # A calendar date yyyy-MM-dd, alone or followed by 'T' or a space and a time,
 # optionally with fractional seconds and a zone offset.
 DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?([+-][0-9]{2}:?[0-9]{2}|Z)?)?$"
@@ -48,16 +55,13 @@ def normalized_headers(headers: Column) -> Column:
 
 
 def parse_number(text: Column) -> Column:
-    """Decimal literal, NaN or signed infinity as DOUBLE; any other text is NULL."""
-    t = strip_space(text)
-    low = F.lower(t)
-    return (
-        F.when(t.rlike(DECIMAL_LITERAL), t.try_cast("double"))
-        .when(low == "nan", F.lit(float("nan")))
-        .when(low.rlike(POS_INFINITY), F.lit(float("inf")))
-        .when(low.rlike(NEG_INFINITY), F.lit(float("-inf")))
-        .otherwise(F.lit(None).cast("double"))
-    )
+    """Decimal literal, NaN or signed infinity as DOUBLE; any other text is NULL.
+
+    One regular expression decides whether the text is a number at all; the
+    built-in cast then reads it (it trims blanks and knows NaN and the
+    infinities), so each cell costs a single match.
+    """
+    return F.when(text.rlike(NUMBER_TEXT), text.try_cast("double"))
 
 
 def finite_or_null(c: Column) -> Column:

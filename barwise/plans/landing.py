@@ -185,22 +185,30 @@ LANDED_LAYOUTS_SQL = f"""SELECT file_id, run_id, ticker, delivered_at, status, h
   list_transform(headers, lambda h: {S.header_name('h')}) AS names
 FROM landed_files"""
 
-LANDED_BARS_SQL = S.with_ctes(
+LANDED_PARSED_SQL = S.with_ctes(
     {
         "lay": f"SELECT *,\n  {_POS}\nFROM ({LANDED_LAYOUTS_SQL})",
         "cells": f"SELECT v.file_id, v.line_no, l.ticker, l.run_id, l.delivered_at, l.p_adj_close IS NULL AS adj_from_close,\n  {_CELL}\nFROM vendor_rows v JOIN lay l USING (file_id) WHERE l.status = 'ok'",
-        "parsed": f"SELECT file_id, line_no, ticker, run_id, delivered_at, adj_from_close, {S.date('t_date')} AS date,\n  {_NUM}\nFROM cells",
     },
-    f"""SELECT file_id, line_no, date, ticker,
+    f"SELECT file_id, line_no, ticker, run_id, delivered_at, adj_from_close, {S.date('t_date')} AS date,\n  {_NUM}\nFROM cells",
+)
+
+LANDED_BARS_SQL = f"""SELECT file_id, line_no, date, ticker,
   {S.finite('n_open')} AS open, {S.finite('n_high')} AS high, {S.finite('n_low')} AS low,
   {S.finite('n_close')} AS close,
   CASE WHEN adj_from_close THEN {S.finite('n_close')} ELSE {S.finite('n_adj_close')} END AS adj_close,
   {S.finite('n_volume')} AS volume, run_id, delivered_at, adj_from_close
-FROM parsed""",
-)
+FROM ({LANDED_PARSED_SQL})"""
 
 SCAN_PRICES_SQL = f"SELECT file_id, line_no, date, ticker, open, high, low, close, adj_close, volume FROM ({LANDED_BARS_SQL})"
 
+_NAN_ROWS = " UNION ALL ".join(
+    f"SELECT {S.lit(c)} AS column, count(*) FILTER (WHERE NOT isfinite({v}))::BIGINT AS non_finite, "
+    f"count(*) FILTER (WHERE {v} IS NULL OR NOT isfinite({v}))::BIGINT AS nulls_after FROM ({LANDED_PARSED_SQL})"
+    for c, v in [(f, "CASE WHEN adj_from_close THEN n_close ELSE n_adj_close END" if f == "adj_close" else f"n_{f}") for f in NUMERIC_FIELDS]
+)
+NAN_TO_NULL_SQL = _NAN_ROWS
+
 TAG_TICKER_SQL = "SELECT v.file_id, v.line_no, f.ticker FROM vendor_rows v JOIN landed_files f USING (file_id) WHERE f.status = 'ok'"
 
 FLATTEN_HEADERS_SQL = f"""SELECT file_id, CAST(pos AS INTEGER) AS position,

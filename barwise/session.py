@@ -55,3 +55,22 @@ def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage with a reliable checkpoint on shared storage."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread(df: DataFrame, *cols: str) -> DataFrame:
+    """Hash-partition ``df`` on ``cols`` when it has fewer partitions than the cluster has cores.
+
+    A large table stored in a few big files (or row groups) is read by a few
+    tasks; CPU-heavy parsing after such a read would then run on a few cores.
+    Checking the partition count only plans the read, it runs no job. On a
+    cluster reading many files the input already has enough splits and is
+    left as it is.
+    """
+    try:
+        parts = df.rdd.getNumPartitions()
+        cores = df.sparkSession.sparkContext.defaultParallelism
+    except Exception:  # Spark Connect sessions expose neither RDDs nor a SparkContext
+        return df
+    if parts >= cores:
+        return df
+    return df.repartition(cores * 2, *cols)

@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barwise.session import spread
 from barwise.functions.parsing import (
     BAR_FIELDS,
     NUMERIC_FIELDS,
@@ -85,7 +86,7 @@ def _cell(pos_col: str):
 
 def _ok_lines(files: DataFrame, rows: DataFrame) -> DataFrame:
     layouts = file_layouts(files.where(F.col("status") == "ok")).drop("status", "names")
-    return rows.select("file_id", "line_no", "cells").join(layouts, "file_id")
+    return spread(rows.select("file_id", "line_no", "cells"), "file_id").join(layouts, "file_id")
 
 
 def landed_bars(files: DataFrame, rows: DataFrame) -> DataFrame:
@@ -96,23 +97,21 @@ def landed_bars(files: DataFrame, rows: DataFrame) -> DataFrame:
     contribute nothing; repeated and doubly landed lines are kept.
     """
     joined = _ok_lines(files, rows)
-    numbers = {f: parse_number(_cell(f"pos_{f}")) for f in NUMERIC_FIELDS}
-    close = finite_or_null(numbers["close"])
-    adj_from_close = F.col("pos_adj_close") == 0
-    return joined.select(
-        "file_id",
-        "line_no",
+    # Parse every cell once; a second projection cleans the parsed columns, so the
+    # (costly) parse is not repeated inside the NaN and infinity tests.
+    parsed = joined.select(
+        "file_id", "line_no", "ticker", "run_id", "delivered_at",
+        (F.col("pos_adj_close") == 0).alias("adj_from_close"),
         parse_date(_cell("pos_date")).alias("date"),
-        "ticker",
-        finite_or_null(numbers["open"]).alias("open"),
-        finite_or_null(numbers["high"]).alias("high"),
-        finite_or_null(numbers["low"]).alias("low"),
-        close.alias("close"),
-        F.when(adj_from_close, close).otherwise(finite_or_null(numbers["adj_close"])).alias("adj_close"),
-        finite_or_null(numbers["volume"]).alias("volume"),
-        "run_id",
-        "delivered_at",
-        adj_from_close.alias("adj_from_close"),
+        *[parse_number(_cell(f"pos_{f}")).alias(f"_n_{f}") for f in NUMERIC_FIELDS],
+    )
+    clean = parsed.select(
+        "*", *[finite_or_null(F.col(f"_n_{f}")).alias(f) for f in NUMERIC_FIELDS if f != "adj_close"]
+    )
+    adj = F.when(F.col("adj_from_close"), F.col("close")).otherwise(finite_or_null(F.col("_n_adj_close")))
+    return clean.select(
+        "file_id", "line_no", "date", "ticker", "open", "high", "low", "close", adj.alias("adj_close"),
+        "volume", "run_id", "delivered_at", "adj_from_close",
     )
 
 

@@ -60,7 +60,7 @@ def _sort_key(row: tuple):
         if v is None:
             key.append((0, ""))
         elif isinstance(v, float):
-            key.append((1, f"{round(v, 6):.6f}"))
+            key.append((1, f"{v:.12g}"))
         else:
             key.append((1, str(v)))
     return key

@@ -17,6 +17,7 @@ CASES = {
     "source_coverage": (landing.source_coverage, landing.SOURCE_COVERAGE_SQL),
     "normalize_date": (landing.normalize_date, landing.NORMALIZE_DATE_SQL),
     "coerce_numeric": (landing.coerce_numeric, landing.COERCE_NUMERIC_SQL),
+    "nan_to_null": (landing.nan_to_null, landing.NAN_TO_NULL_SQL),
     "adj_close_fallback": (landing.adj_close_fallback, landing.ADJ_CLOSE_FALLBACK_SQL),
     "project_raw": (landing.project_raw, landing.PROJECT_RAW_SQL),
     "union_sources": (landing.union_sources, landing.UNION_SOURCES_SQL),
