@@ -35,6 +35,7 @@ MART_RUN_TS = dt.datetime(2025, 1, 2)
 MERGE_MONTH = (dt.date(2025, 1, 1), dt.date(2025, 2, 1))
 DAILY_RUN_DATE = dt.date(2026, 6, 30)
 JOB_RUN_TS = dt.datetime(2027, 1, 1)
+EQUIVALENCE_RUN_DAYS = 3
 
 
 def _warehouse(spark: SparkSession, t: SourceTables) -> Warehouse:
@@ -154,6 +155,16 @@ def backfill_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return written
 
 
+def history_equivalence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three consecutive daily runs applied one by one versus all at once: differing rows per table."""
+    t = SourceTables(spark, data_dir)
+    run_dates = [DAILY_RUN_DATE - dt.timedelta(days=k) for k in range(EQUIVALENCE_RUN_DAYS)]
+    root = scratch_root(spark)
+    incremental = seeded_warehouse(spark, f"{root}/incremental", t.stored_prices, t.stored_metrics)
+    full = seeded_warehouse(spark, f"{root}/full", t.stored_prices, t.stored_metrics)
+    return jobs.history_equivalence(t, incremental, full, run_dates, JOB_RUN_TS)
+
+
 def restate_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table after replaying every run in order."""
     t = SourceTables(spark, data_dir)

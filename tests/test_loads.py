@@ -138,3 +138,11 @@ def test_window_mode_starts_every_ticker_cold(spark, sf001):
     for r in firsts:
         assert r["ma7"] == r["close"] and r["ma30"] == r["close"]
         assert r["daily_return"] is None and r["volatility"] is None and r["rsi14"] is None
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_incremental_daily_runs_equal_one_run_over_their_batches(spark, request, which):
+    out = loads.history_equivalence(spark, request.getfixturevalue(which)).collect()
+    assert {r["table_name"] for r in out} == {"stored_prices", "stored_metrics"}
+    for r in out:
+        assert r["equal"] and r["mismatched_rows"] == 0 and r["incremental_rows"] == r["full_rows"]
