@@ -109,17 +109,22 @@ def clean_bars(bars: DataFrame) -> DataFrame:
     )
 
 
-def constraint_report(bars: DataFrame, max_ticker_chars: int = 20) -> DataFrame:
-    """One row: NULL key parts, over-long tickers and surplus keys; ok when all are zero."""
+def constraint_report(bars: DataFrame, max_ticker_chars: int = 20, extra: list | None = None) -> DataFrame:
+    """One row: NULL key parts, over-long tickers and surplus keys; ok when all are zero.
+
+    ``extra`` adds aggregates over the distinct keys to the same pass (for
+    example the set of months a batch touches).
+    """
     per_key = bars.groupBy("date", "ticker").agg(F.count(F.lit(1)).alias("n"))
     report = per_key.agg(
+        *(extra or []),
         F.sum(F.when(F.col("date").isNull(), F.col("n")).otherwise(0)).cast("long").alias("null_date"),
         F.sum(F.when(F.col("ticker").isNull(), F.col("n")).otherwise(0)).cast("long").alias("null_ticker"),
         F.sum(F.when(F.char_length("ticker") > max_ticker_chars, F.col("n")).otherwise(0)).cast("long").alias("long_ticker"),
         F.coalesce(F.sum("n") - F.count(F.lit(1)), F.lit(0)).cast("long").alias("duplicate_keys"),
     )
     filled = [F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ["null_date", "null_ticker", "long_ticker", "duplicate_keys"]]
-    out = report.select(*filled)
+    out = report.select(*filled, *[c for c in report.columns if c not in ("null_date", "null_ticker", "long_ticker", "duplicate_keys")])
     return out.withColumn(
         "ok", (F.col("null_date") + F.col("null_ticker") + F.col("long_ticker") + F.col("duplicate_keys")) == 0
     )
@@ -139,8 +144,9 @@ def overflow_report(bars: DataFrame) -> DataFrame:
     ).withColumn("ok", (F.col("price_overflow") + F.col("volume_overflow")) == 0)
 
 
-def require_ok(report: DataFrame, what: str) -> None:
-    """Raise ValueError unless a one-row check report says ok (a single-row action)."""
+def require_ok(report: DataFrame, what: str):
+    """Raise ValueError unless a one-row check report says ok (a single-row action); return the row."""
     row = report.first()
     if row is None or not row["ok"]:
         raise ValueError(f"{what} failed: {row.asDict() if row else 'no report'}")
+    return row

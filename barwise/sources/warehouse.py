@@ -75,6 +75,17 @@ def _month(date_col: str = "date"):
     return F.date_format(F.col(date_col), "yyyy-MM")
 
 
+def _clustered(df: DataFrame) -> DataFrame:
+    """Range-partition rows on (month, ticker, date) before a partitioned write.
+
+    Each task then holds a contiguous key range and writes one file into one
+    or two month folders, instead of every task writing a small file into
+    every month it happens to hold. Ranges are sized by sampling, so a large
+    month is split over several tasks rather than landing in one.
+    """
+    return df.repartitionByRange(MONTH, "ticker", "date")
+
+
 class Warehouse:
     """The two warehouse tables under one root folder on shared storage."""
 
@@ -121,7 +132,7 @@ class Warehouse:
         """Replace a table wholesale with rows that do not come from it (a first load or migration)."""
         spec = TABLES[table]
         typed = rows.select(*[F.col(f.name).cast(f.dataType) for f in spec.schema.fields])
-        typed.withColumn(MONTH, _month()).write.mode("overwrite").partitionBy(MONTH).parquet(self.path(table))
+        _clustered(typed.withColumn(MONTH, _month())).write.mode("overwrite").partitionBy(MONTH).parquet(self.path(table))
 
     def upsert(self, table: str, batch: DataFrame, run_ts) -> DataFrame:
         """Upsert batch rows (key plus stored-typed values) into ``table``.
@@ -133,8 +144,9 @@ class Warehouse:
         """
         spec = TABLES[table]
         batch = materialize(batch.select(*KEY, *spec.values))
-        require_ok(constraint_report(batch), f"constraints of the {table} batch")
-        months = [r[0] for r in batch.select(_month().alias(MONTH)).distinct().collect()]
+        touched = F.collect_set(F.date_format(F.col("date"), "yyyy-MM")).alias("_months")
+        checked = require_ok(constraint_report(batch, extra=[touched]), f"constraints of the {table} batch")
+        months = sorted(m for m in checked["_months"] if m is not None)
         if not months:
             return self.spark.createDataFrame([], self._file_schema(spec)).withColumn("is_new", F.lit(False)).withColumn("stamped", F.lit(False))
         stored = self.read_months(table, months)
@@ -145,7 +157,7 @@ class Warehouse:
             raise ValueError(f"{table}: {ids['n'] - ids['d']} duplicate ids; refusing to write")
         columns = [f.name for f in spec.schema.fields]
         (
-            merged.select(*columns, MONTH)
+            _clustered(merged.select(*columns, MONTH))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(MONTH)
