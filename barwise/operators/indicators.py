@@ -126,6 +126,7 @@ def with_indicators(
     columns: tuple[str, ...] = ("ma7", "ma30", "daily_return", "volatility", "rsi14"),
     keep_row_index: bool = False,
     keep_rsi_scale: bool = False,
+    extra_rsi: dict[str, str] | None = None,
 ) -> DataFrame:
     """Adds the requested indicators to a per-ticker series of (ticker, ``order_col``, close).
 
@@ -134,7 +135,8 @@ def with_indicators(
     first row and after a zero close. volatility: sample standard deviation
     of the non-NULL returns in this and the 29 previous rows. rsi14: the
     ``length``-period RSI by ``rsi_method`` (see the module notes); NULL on
-    every row of a ticker with fewer than ``length`` rows.
+    every row of a ticker with fewer than ``length`` rows. ``extra_rsi`` maps
+    further output columns to RSI methods, computed in the same window pass.
     """
     segment_rows = segment_rows or default_segment_rows(length)
     df = with_row_index(history, order_col, segment_rows)
@@ -150,6 +152,8 @@ def with_indicators(
     df = df.withColumn("volatility", F.stddev_samp("daily_return").over(w.rowsBetween(-29, 0)))
     if "rsi14" in columns:
         df = _rsi(df, rsi_method, length, segment_rows, order_col, "rsi14", keep_rsi_scale)
+    for out, method in (extra_rsi or {}).items():
+        df = _rsi(df, method, length, segment_rows, order_col, out)
     drop = [c for c in ("ma7", "ma30", "daily_return", "volatility") if c not in columns]
     if not keep_row_index:
         drop.append("_i")

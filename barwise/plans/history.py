@@ -66,6 +66,21 @@ def rsi14_recursive(spark: SparkSession, data_dir: str) -> DataFrame:
     return _rsi(spark, data_dir, "recursive")
 
 
+def rsi_variant_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three RSI variants side by side per ticker and day, with their largest gap.
+
+    Library versions disagree on RSI seeding; comparing the variants on the
+    stored history shows where the choice matters (short histories) and which
+    variant an existing metric table follows.
+    """
+    variants = {"rsi_wilder": "wilder", "rsi_adjusted": "adjusted", "rsi_recursive": "recursive"}
+    out = I.with_indicators(_history(spark, data_dir), columns=(), extra_rsi=variants)
+    cols = [F.col(c) for c in variants]
+    all_set = cols[0].isNotNull() & cols[1].isNotNull() & cols[2].isNotNull()
+    spread = F.when(all_set, F.greatest(*cols) - F.least(*cols))
+    return out.select("date", "ticker", "close", *variants, spread.alias("max_spread"))
+
+
 def rsi_min_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ticker: priced rows and whether an RSI can be computed."""
     return I.rsi_min_history(SourceTables(spark, data_dir).stored_prices)
@@ -132,6 +147,11 @@ RSI14_ADJUSTED_SQL = f"SELECT date, ticker, close, rsi14 FROM ({_ADJUSTED})"
 RSI14_RECURSIVE_SQL = f"SELECT date, ticker, close, rsi14 FROM ({_RECURSIVE})"
 PROJECT_MART_SQL = INDICATORS_SQL
 
+RSI_VARIANT_SPREAD_SQL = f"""SELECT w.date, w.ticker, w.close, w.rsi14 AS rsi_wilder, a.rsi14 AS rsi_adjusted, r.rsi14 AS rsi_recursive,
+  CASE WHEN w.rsi14 IS NOT NULL AND a.rsi14 IS NOT NULL AND r.rsi14 IS NOT NULL
+    THEN greatest(w.rsi14, a.rsi14, r.rsi14) - least(w.rsi14, a.rsi14, r.rsi14) END AS max_spread
+FROM ({INDICATORS_SQL}) w JOIN ({_ADJUSTED}) a USING (date, ticker) JOIN ({_RECURSIVE}) r USING (date, ticker)"""
+
 RSI_MIN_HISTORY_SQL = """SELECT ticker, count(*)::BIGINT AS rows, count(*) >= 14 AS rsi_allowed
 FROM stored_prices WHERE close IS NOT NULL GROUP BY ticker"""
 
