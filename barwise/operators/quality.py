@@ -24,9 +24,6 @@ GATE_CHECKS = [
     "negative_volume",
 ]
 
-# Row-level rules whose first breach sets a landed bar aside, in order.
-ROW_RULES = ["null_date", "null_ticker", "null_close", "negative_close", "negative_volume"]
-
 STAT_COLUMNS = ["rows", "null_date", "null_ticker", "null_close", "duplicate_keys", "negative_close", "negative_volume"]
 
 
@@ -109,6 +106,16 @@ def clean_bars(bars: DataFrame) -> DataFrame:
     )
 
 
+def set_aside(bars: DataFrame, quarantine_path: str) -> DataFrame:
+    """Write the bars that break a row rule, with their reason, and return the clean ones.
+
+    The quarantine is written as a Parquet table, so rejected rows stay
+    queryable next to the load that skipped them.
+    """
+    quarantine(bars).write.mode("errorifexists").parquet(quarantine_path)
+    return clean_bars(bars)
+
+
 def constraint_report(bars: DataFrame, max_ticker_chars: int = 20, extra: list | None = None) -> DataFrame:
     """One row: NULL key parts, over-long tickers and surplus keys; ok when all are zero.
 

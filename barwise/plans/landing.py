@@ -168,11 +168,14 @@ def enforce_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed bars set aside by a row rule, with the reason; written to a quarantine table."""
+    """Landed bars set aside by a row rule, with the reason, read back from the quarantine table.
+
+    The clean bars that remain are written next to it, ready to load.
+    """
     bars = _scan(SourceTables(spark, data_dir))
-    path = f"{scratch_root(spark)}/quarantine"
-    Q.quarantine(bars).write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path).select("file_id", "line_no", "reason")
+    root = scratch_root(spark)
+    Q.set_aside(bars, f"{root}/quarantine").write.parquet(f"{root}/clean")
+    return spark.read.parquet(f"{root}/quarantine").select("file_id", "line_no", "reason")
 
 
 # --- reference SQL -------------------------------------------------------------------------
