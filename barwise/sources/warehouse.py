@@ -177,9 +177,8 @@ class Warehouse:
 
 
 def seeded_warehouse(spark: SparkSession, root: str, stored_prices: DataFrame, stored_metrics: DataFrame) -> Warehouse:
-    """A warehouse at ``root`` holding the given snapshots of both tables."""
+    """A warehouse at ``root`` holding the given snapshots of both tables (each load creates its table)."""
     wh = Warehouse(spark, root)
-    wh.init()
     wh.load(PRICES.name, stored_prices)
     wh.load(METRICS.name, stored_metrics)
     return wh
