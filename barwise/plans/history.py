@@ -115,26 +115,35 @@ def warmup_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _HISTORY = """SELECT date, ticker, close::DOUBLE AS close FROM stored_prices WHERE close IS NOT NULL"""
 
-_NUMBERED = f"""SELECT *, row_number() OVER w - 1 AS i, count(*) OVER (PARTITION BY ticker) AS n,
+def _numbered(history: str) -> str:
+    return f"""SELECT *, row_number() OVER w - 1 AS i, count(*) OVER (PARTITION BY ticker) AS n,
   close - lag(close) OVER w AS d,
   avg(close) OVER (w ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS ma7,
   avg(close) OVER (w ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) AS ma30,
   CASE WHEN lag(close) OVER w <> 0 THEN close / lag(close) OVER w - 1 END AS daily_return
-FROM ({_HISTORY}) WINDOW w AS (PARTITION BY ticker ORDER BY date)"""
+FROM ({history}) WINDOW w AS (PARTITION BY ticker ORDER BY date)"""
 
 
-def _rsi_sql(weight: str, first: int) -> str:
+def _rsi_sql(weight: str, first: int, history: str = _HISTORY) -> str:
     return f"""SELECT date, ticker, close, ma7, ma30, daily_return,
   stddev_samp(daily_return) OVER (w ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) AS volatility,
   CASE WHEN i >= {first} AND n >= 14 AND a > 0 THEN 100 * g / a END AS rsi14
 FROM (SELECT *, sum(greatest(d, 0) * ({weight})) OVER (w ROWS UNBOUNDED PRECEDING) AS g,
         sum(abs(d) * ({weight})) OVER (w ROWS UNBOUNDED PRECEDING) AS a
-      FROM ({_NUMBERED}) WINDOW w AS (PARTITION BY ticker ORDER BY date))
+      FROM ({_numbered(history)}) WINDOW w AS (PARTITION BY ticker ORDER BY date))
 WINDOW w AS (PARTITION BY ticker ORDER BY date)"""
 
 
-INDICATORS_SQL = f"""SELECT date, ticker, close, ma7, ma30, rsi14, daily_return, volatility
-FROM ({_rsi_sql('pow(14.0 / 13.0, greatest(i, 14))', 14)})"""
+WILDER_WEIGHT = "pow(14.0 / 13.0, greatest(i, 14))"
+
+
+def indicators_sql(history: str = _HISTORY) -> str:
+    """Indicator SQL over a history given as SQL with columns date, ticker, close (DOUBLE, non-NULL)."""
+    return f"""SELECT date, ticker, close, ma7, ma30, rsi14, daily_return, volatility
+FROM ({_rsi_sql(WILDER_WEIGHT, 14, history)})"""
+
+
+INDICATORS_SQL = indicators_sql()
 _ADJUSTED = _rsi_sql("pow(14.0 / 13.0, i)", 14)
 _RECURSIVE = _rsi_sql("CASE WHEN i = 1 THEN 14.0 ELSE 1.0 END * pow(14.0 / 13.0, i)", 1)
 
