@@ -44,6 +44,12 @@ def quantize(c: Column, precision: int, name: str) -> Column:
     )
 
 
+def ntz_literal(value) -> Column:
+    """A TIMESTAMP_NTZ literal from a datetime or ISO text, independent of any time zone setting."""
+    text = value.isoformat(sep=" ") if hasattr(value, "isoformat") else str(value)
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def rounded_whole(c: Column) -> Column:
     return F.round(c, 0)
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barwise.functions.storage import MART_VALUE_COLUMNS, RAW_PRICE_COLUMNS, key_id, quantize, quantize_volume
+from barwise.functions.storage import MART_VALUE_COLUMNS, RAW_PRICE_COLUMNS, key_id, ntz_literal, quantize, quantize_volume
 
 KEY = ["date", "ticker"]
 BAR_VALUES = ["open", "high", "low", "close", "adj_close", "volume"]
@@ -35,7 +35,7 @@ def upsert_rows(stored: DataFrame, batch: DataFrame, value_columns: list[str], s
         .join(stored_ids, KEY, "left")
         .withColumn("id", F.coalesce(F.col("_stored_id"), key_id(F.col("date"), F.col("ticker"))))
         .withColumn("is_new", F.col("_stored_id").isNull())
-        .withColumn(stamp_column, F.lit(run_ts).cast("timestamp_ntz"))
+        .withColumn(stamp_column, ntz_literal(run_ts))
         .drop("_stored_id")
     )
     kept = stored.join(batch.select(*KEY), KEY, "left_anti").withColumn("is_new", F.lit(False))

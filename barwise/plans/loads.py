@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwise.functions.storage import MART_VALUE_COLUMNS
+from barwise.functions.storage import MART_VALUE_COLUMNS, ntz_literal
 from barwise.operators import deliveries as D
 from barwise.operators.indicators import indicators as compute_indicators
 from barwise.operators.merge import BAR_VALUES, KEY, merge_by_key as merge_rows, quantize_mart, quantize_raw
@@ -45,7 +45,7 @@ def _warehouse(spark: SparkSession, t: SourceTables) -> Warehouse:
 def january_batch(t: SourceTables) -> DataFrame:
     """Latest delivered bar per key among files delivered in January 2025."""
     lo, hi = RAW_BATCH_MONTH
-    files = t.landed_files.where((F.col("delivered_at") >= F.lit(lo)) & (F.col("delivered_at") < F.lit(hi)))
+    files = t.landed_files.where((F.col("delivered_at") >= ntz_literal(lo)) & (F.col("delivered_at") < ntz_literal(hi)))
     return D.latest_delivery(L.landed_bars(files, t.vendor_rows))
 
 

@@ -70,3 +70,17 @@ def test_row_order_and_partitioning_do_not_change_indicators(spark, sf001):
 def test_rsi_stays_between_0_and_100(spark, sf001):
     out = indicators(SourceTables(spark, sf001).stored_prices)
     assert out.where((F.col("rsi14") < 0) | (F.col("rsi14") > 100)).count() == 0
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf001):
+    from barwise.plans import loads
+    from oracle import check
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        check(loads.audit_stamp(spark, sf001), sf001, loads.AUDIT_STAMP_SQL)
+        check(landing.late_deliveries(spark, sf001), sf001, landing.LATE_DELIVERIES_SQL)
+        check(landing.scan_prices(spark, sf001), sf001, landing.SCAN_PRICES_SQL)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
