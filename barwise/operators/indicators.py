@@ -47,23 +47,32 @@ def default_segment_rows(length: int) -> int:
     return max(64, min(8192, int(_MAX_LOG_WEIGHT / ln_r) - length))
 
 
-def _ordered(order_col: str) -> Window:
-    return Window.partitionBy("ticker").orderBy("_seg", order_col)
+def _ordered(order_col: str, series: tuple[str, ...] = ("ticker",)) -> Window:
+    return Window.partitionBy(*series).orderBy("_seg", order_col)
 
 
-def with_row_index(df: DataFrame, order_col: str = "date", segment_rows: int = 8192) -> DataFrame:
-    """Adds the 0-based row index per ticker and the segment it falls in."""
-    idx = F.row_number().over(Window.partitionBy("ticker").orderBy(order_col)) - 1
+def with_row_index(
+    df: DataFrame, order_col: str = "date", segment_rows: int = 8192, series: tuple[str, ...] = ("ticker",)
+) -> DataFrame:
+    """Adds the 0-based row index per series (by default per ticker) and the segment it falls in."""
+    idx = F.row_number().over(Window.partitionBy(*series).orderBy(order_col)) - 1
     return df.withColumn("_i", idx).withColumn("_seg", F.floor(F.col("_i") / F.lit(segment_rows)))
 
 
 def _rsi(
-    df: DataFrame, method: str, length: int, segment_rows: int, order_col: str, out: str, keep_scale: bool = False
+    df: DataFrame,
+    method: str,
+    length: int,
+    segment_rows: int,
+    order_col: str,
+    out: str,
+    keep_scale: bool = False,
+    series: tuple[str, ...] = ("ticker",),
 ) -> DataFrame:
     if method not in RSI_METHODS:
         raise ValueError(f"unknown RSI method {method!r}; use one of {RSI_METHODS}")
-    w = _ordered(order_col)
-    w_seg = Window.partitionBy("ticker", "_seg").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
+    w = _ordered(order_col, series)
+    w_seg = Window.partitionBy(*series, "_seg").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     r = length / (length - 1)
     carry = (1.0 / r) ** segment_rows
@@ -127,6 +136,7 @@ def with_indicators(
     keep_row_index: bool = False,
     keep_rsi_scale: bool = False,
     extra_rsi: dict[str, str] | None = None,
+    series: tuple[str, ...] = ("ticker",),
 ) -> DataFrame:
     """Adds the requested indicators to a per-ticker series of (ticker, ``order_col``, close).
 
@@ -137,23 +147,25 @@ def with_indicators(
     ``length``-period RSI by ``rsi_method`` (see the module notes); NULL on
     every row of a ticker with fewer than ``length`` rows. ``extra_rsi`` maps
     further output columns to RSI methods, computed in the same window pass.
+    ``series`` names the columns that identify one series (the ticker by
+    default; for example ticker and batch to treat each batch on its own).
     """
     segment_rows = segment_rows or default_segment_rows(length)
-    df = with_row_index(history, order_col, segment_rows)
-    w = _ordered(order_col)
+    df = with_row_index(history, order_col, segment_rows, series)
+    w = _ordered(order_col, series)
     prev = F.lag("close").over(w)
     df = df.withColumns({
         "ma7": F.avg("close").over(w.rowsBetween(-6, 0)),
         "ma30": F.avg("close").over(w.rowsBetween(-29, 0)),
         "daily_return": F.try_divide(F.col("close"), prev) - F.lit(1.0),
         "_d": F.col("close") - prev,
-        "_n": F.count(F.lit(1)).over(Window.partitionBy("ticker")),
+        "_n": F.count(F.lit(1)).over(Window.partitionBy(*series)),
     })
     df = df.withColumn("volatility", F.stddev_samp("daily_return").over(w.rowsBetween(-29, 0)))
     if "rsi14" in columns:
-        df = _rsi(df, rsi_method, length, segment_rows, order_col, "rsi14", keep_rsi_scale)
+        df = _rsi(df, rsi_method, length, segment_rows, order_col, "rsi14", keep_rsi_scale, series)
     for out, method in (extra_rsi or {}).items():
-        df = _rsi(df, method, length, segment_rows, order_col, out)
+        df = _rsi(df, method, length, segment_rows, order_col, out, series=series)
     drop = [c for c in ("ma7", "ma30", "daily_return", "volatility") if c not in columns]
     if not keep_row_index:
         drop.append("_i")

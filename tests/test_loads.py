@@ -146,3 +146,15 @@ def test_incremental_daily_runs_equal_one_run_over_their_batches(spark, request,
     assert {r["table_name"] for r in out} == {"stored_prices", "stored_metrics"}
     for r in out:
         assert r["equal"] and r["mismatched_rows"] == 0 and r["incremental_rows"] == r["full_rows"]
+
+
+def test_backfill_window_mode_starts_each_ticker_cold(spark, sf001):
+    t = SourceTables(spark, sf001)
+    wh = seeded_warehouse(spark, f"{scratch_root(spark)}/wh", t.stored_prices, t.stored_metrics)
+    out, _ = jobs.backfill_run(t, wh, loads.JOB_RUN_TS, history="window")
+    firsts = out.join(out.groupBy("ticker").agg(F.min("date").alias("date")), ["ticker", "date"]).collect()
+    assert firsts
+    for r in firsts:
+        assert r["ma7"] == r["close"] and r["daily_return"] is None and r["rsi14"] is None
+    stored = wh.read(METRICS.name).join(out.select("date", "ticker"), ["date", "ticker"], "left_semi")
+    assert stored.count() == out.count()
