@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame operators: gate, indicators, ranges, deliveries, audits, runs and merges."""

@@ -31,7 +31,7 @@ _MS_PER_DAY = 86_400_000
 
 def record_date(text):
     """A record's date: ``yyyy-MM-dd`` text, or epoch milliseconds of a UTC midnight."""
-    as_ms = F.when(text.rlike(r"^-?[0-9]+$"), F.date_from_unix_date(F.floor(text.cast("long") / F.lit(_MS_PER_DAY)).cast("int")))
+    as_ms = F.when(text.rlike(r"^-?[0-9]+$"), F.date_from_unix_date(F.floor(text.try_cast("long") / F.lit(_MS_PER_DAY)).cast("int")))
     return F.coalesce(F.try_to_date(text, "yyyy-MM-dd"), as_ms)
 
 
