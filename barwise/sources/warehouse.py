@@ -152,9 +152,11 @@ class Warehouse:
         stored = self.read_months(table, months)
         merged = upsert_rows(stored, batch, spec.values, spec.stamp, run_ts).withColumn(MONTH, _month())
         merged = materialize(merged)
-        ids = merged.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("id").alias("d")).first()
-        if ids["n"] != ids["d"]:
-            raise ValueError(f"{table}: {ids['n'] - ids['d']} duplicate ids; refusing to write")
+        # Stored ids were unique before, so only an id given to a new key can collide.
+        new_ids = merged.where(F.col("is_new")).select("id")
+        shared = merged.join(new_ids, "id", "left_semi").groupBy("id").count().where(F.col("count") > 1)
+        if shared.limit(1).count():
+            raise ValueError(f"{table}: a new key's id is already in use; refusing to write")
         columns = [f.name for f in spec.schema.fields]
         (
             _clustered(merged.select(*columns, MONTH))

@@ -70,3 +70,25 @@ def test_constraint_report_counts_each_problem(spark):
     r = Q.constraint_report(df).first()
     assert (r["null_date"], r["null_ticker"], r["long_ticker"], r["duplicate_keys"], r["ok"]) == (1, 1, 1, 2, False)
     assert Q.constraint_report(df.where(F.lit(False))).first()["ok"]
+
+
+def test_an_id_collision_refuses_the_write(spark):
+    from barwise.functions.storage import key_id
+
+    schema = "date date, ticker string, open double, high double, low double, close double, adj_close double, volume double"
+    new_key = spark.createDataFrame([(dt.date(2025, 1, 2), "NEW.QM", 1.0, 1.0, 1.0, 1.0, 1.0, 10.0)], schema)
+    taken = new_key.select(key_id(F.col("date"), F.col("ticker")).alias("id")).first()["id"]
+    # A made-up stored row that already holds the id the new key would get.
+    stored = spark.createDataFrame(
+        [(taken, dt.date(2025, 1, 3), "OLD.QM", None, None, None, 2.0, None, None, None)],
+        "id long, date date, ticker string, open double, high double, low double, close double, adj_close double, volume long, ingested_at timestamp_ntz",
+    )
+    metrics = spark.createDataFrame([], "id long, date date, ticker string")
+    wh = seeded_warehouse(spark, f"{scratch_root(spark)}/wh", stored, metrics.selectExpr(
+        "id", "date", "ticker", "cast(null as double) close", "cast(null as double) ma7", "cast(null as double) ma30",
+        "cast(null as double) rsi14", "cast(null as double) daily_return", "cast(null as double) volatility",
+        "cast(null as timestamp_ntz) processed_at",
+    ))
+    with pytest.raises(ValueError, match="already in use"):
+        wh.upsert(PRICES.name, quantize_raw(new_key), dt.datetime(2025, 2, 1))
+    assert [tuple(r) for r in wh.read(PRICES.name).select("id", "ticker").collect()] == [(taken, "OLD.QM")]
