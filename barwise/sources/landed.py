@@ -89,6 +89,21 @@ def _ok_lines(files: DataFrame, rows: DataFrame) -> DataFrame:
     return spread(rows.select("file_id", "line_no", "cells"), "file_id").join(layouts, "file_id")
 
 
+def within_file_range(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """Narrow ``rows`` to the file_id range of ``files`` with a literal range filter.
+
+    A semi join alone cannot prune a scan, but a literal range on file_id is
+    pushed into the Parquet reader, which skips every row group whose
+    file_id statistics fall outside it. Files land in file_id order, so the
+    lines of one day's files sit in a few row groups. The later join to
+    ``files`` keeps the result exact; the range costs one tiny aggregation.
+    """
+    bounds = files.agg(F.min("file_id").alias("lo"), F.max("file_id").alias("hi")).first()
+    if bounds is None or bounds["lo"] is None:
+        return rows.where(F.lit(False))
+    return rows.where(F.col("file_id").between(bounds["lo"], bounds["hi"]))
+
+
 def landed_bars(files: DataFrame, rows: DataFrame) -> DataFrame:
     """Every line of an 'ok' file as a typed bar, with its file's delivery metadata.
 
