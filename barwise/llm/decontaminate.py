@@ -16,10 +16,9 @@ from pyspark.sql import functions as F
 
 Q = 8
 PASSAGE = 80
-#: Q-grams that a region must share with a passage; it also limits the edits that short items may have.
-SHARED = 8
 SHORTEST = 24
-EDIT_RATE = 0.1
+#: One edit is allowed for this many characters. A true copy then shares over a third of a passage's q-grams.
+CHARS_PER_EDIT = 16
 #: Characters of the benchmark searched for in one pass over the documents, which bounds what a task holds.
 BLOCK_CHARS = 2_000_000
 _BUFFER = 1 << 22
@@ -43,19 +42,17 @@ def banded_edits(passage: np.ndarray, region: np.ndarray) -> int:
 
 
 class PassageIndex:
-    """The q-grams of a block of benchmark items."""
+    """The q-grams of benchmark items of similar length, so that one bound on shared q-grams is tight for all."""
 
-    def __init__(self, items: Sequence[tuple[int, str]]):
-        self.ids, self.passages = [], []
+    def __init__(self, items: Sequence[tuple[int, bytes]]):
+        self.ids, self.passages, self.shared = [], [], PASSAGE
         texts, at = [], 0
         for item_id, text in items:
-            text = folded(text)
-            if len(text) < SHORTEST:
-                continue
             last = max(0, len(text) - PASSAGE)
             for start in sorted({*range(0, last, PASSAGE // 2), last}):
                 size = min(PASSAGE, len(text))
-                edits = min(int(size * EDIT_RATE), (size - Q + 1 - SHARED) // Q)
+                edits = size // CHARS_PER_EDIT
+                self.shared = min(self.shared, size - Q + 1 - edits * Q)
                 self.ids.append(item_id)
                 self.passages.append((at + start, size, edits))
             texts.append(text)
@@ -83,6 +80,7 @@ class PassageIndex:
         span = PASSAGE + self.edits
         grams = self._grams(text)
         at = np.flatnonzero(self.table[self._slot(grams)])
+        at = at[self._runs(at, span)]
         low, high = (np.searchsorted(self.sorted, grams[at], side=s) for s in ("left", "right"))
         at, low, high = (x[high > low] for x in (at, low, high))
         dense = self._runs(at, span)
@@ -93,20 +91,18 @@ class PassageIndex:
         width, found = max(1, self.edits), []
         for shift in (0, width):
             band = (where - own + len(self.text) + shift) // (2 * width)
-            key = (band << 32) + where
-            order = np.argsort(key, kind="stable")
-            kept = order[self._runs(key[order], span)]
+            keys, order = np.unique((band << 32) + where, return_index=True)
+            kept = order[self._runs(keys, span)]
             found.append(np.column_stack([where[kept], own[kept]]))
         return np.unique(np.concatenate(found), axis=0)
 
-    @staticmethod
-    def _runs(sorted_keys: np.ndarray, span: int) -> np.ndarray:
-        """Marks keys that lie among SHARED keys within ``span``."""
+    def _runs(self, sorted_keys: np.ndarray, span: int) -> np.ndarray:
+        """Marks keys that lie among as many keys within ``span`` as a copy must share."""
         edge = np.zeros(len(sorted_keys) + 1, dtype=np.int64)
-        if len(sorted_keys) >= SHARED:
-            first = np.flatnonzero(sorted_keys[SHARED - 1 :] - sorted_keys[: 1 - SHARED] <= span)
+        if len(sorted_keys) >= self.shared:
+            first = np.flatnonzero(sorted_keys[self.shared - 1 :] - sorted_keys[: len(sorted_keys) - self.shared + 1] <= span)
             edge[first] += 1
-            edge[first + SHARED] -= 1
+            edge[first + self.shared] -= 1
         return np.cumsum(edge)[:-1] > 0
 
     def search(self, texts: Sequence[bytes]) -> Iterator[tuple[int, int, int, int]]:
@@ -142,6 +138,14 @@ class PassageIndex:
                     yield doc, self.ids[number], texts[doc].count(b" ", 0, at - begin), count
 
 
+def passage_indexes(items: Sequence[tuple[int, str]]) -> list[PassageIndex]:
+    """Indexes of short, middling and long items; those under 24 characters are left out."""
+    sized = [(item_id, folded(text)) for item_id, text in items]
+    bounds = ((SHORTEST, PASSAGE // 2), (PASSAGE // 2, PASSAGE), (PASSAGE, 1 << 62))
+    classes = [[item for item in sized if low <= len(item[1]) < high] for low, high in bounds]
+    return [PassageIndex(items) for items in classes if items]
+
+
 def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
     block, held = [], 0
     for row in benchmark.where("text is not null").select("item_id", "text").toLocalIterator():
@@ -156,8 +160,8 @@ def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per document and benchmark item it contains: ``doc_id``, ``item_id``, ``first_word`` and ``edits``.
 
-    An item counts as contained when a passage of 80 characters, or a shorter item whole, occurs with edits in at
-    most a tenth of its characters, ignoring case and spacing. Items under 24 characters identify nothing and are
+    An item counts as contained when a passage of 80 characters, or a shorter item whole, occurs with at most
+    one edit per 16 characters, ignoring case and spacing. Items under 24 characters identify nothing and are
     not searched for. Rows that repeat give repeated results; rows without ``doc_id`` are reported without it. The
     benchmark is read in blocks of bounded size, each searched for in all documents.
     """
@@ -165,10 +169,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     for block in _blocks(benchmark):
 
         def search(batches: Iterator[pd.DataFrame], block=block) -> Iterator[pd.DataFrame]:
-            index = PassageIndex(block)
+            indexes = passage_indexes(block)
 
             def results(ids: list, texts: list[bytes]) -> pd.DataFrame:
-                rows = [(ids[doc], item, word, edits) for doc, item, word, edits in index.search(texts)]
+                rows = [(ids[doc], *found) for index in indexes for doc, *found in index.search(texts)]
                 return pd.DataFrame(rows, columns=["doc_id", "item_id", "first_word", "edits"]).astype(
                     {"doc_id": "Int64", "item_id": "Int64", "first_word": "int64", "edits": "int32"}
                 )

@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barwise.llm.text import stored
 from barwise.session import materialize
 
 #: Terms of abuse in the lexicon.
@@ -29,12 +30,14 @@ QUOTES = "\"'`«»‘’“”„"
 SIGNALS = ("direct", "misspelt", "quoted", "learned")
 #: Weights before any label is seen: the intercept, then one per signal. Labels pull away from these.
 PRIOR = (-3.0, 2.0, 1.5, 0.3, 1.5)
-#: Labelled documents from which stems are learned at most, and the stems kept at most.
-STEM_DOCUMENTS = 20_000
+#: Labelled documents to which a model is fitted at most, and the stems it learns at most.
+FIT_DOCUMENTS = 10_000
 MOST_STEMS = 2_000
 STEM_LENGTHS = range(4, 10)
 _TERM = re.compile(r"\w+")
 _MEMO = 1_000_000
+#: ASCII bytes outside words, turned into blanks to split texts fast.
+_SPLIT = bytes(c if c > 127 or chr(c).isalnum() or chr(c) == "_" else 32 for c in range(256))
 
 
 def edits_allowed(term: str) -> int:
@@ -133,7 +136,11 @@ def signals(text: Column, stems: frozenset[str] = frozenset(), terms: Sequence[s
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         lexicon, clean, hits = FuzzyLexicon(terms), set(), {}
 
-        def kind(word: str) -> int | None:
+        def kind(token: bytes) -> int | None:
+            kinds = [kind_of_word(word) for word in _TERM.findall(token.decode())]
+            return min((k for k in kinds if k is not None), default=None)
+
+        def kind_of_word(word: str) -> int | None:
             edits = lexicon.edits(word)
             if edits is not None:
                 return int(edits > 0)
@@ -143,7 +150,7 @@ def signals(text: Column, stems: frozenset[str] = frozenset(), terms: Sequence[s
             out = np.zeros((len(texts), len(SIGNALS)), dtype=np.int32)
             for row, text in enumerate(texts):
                 text = (text or "").lower()
-                seen = set(_TERM.findall(text))
+                seen = set(text.encode().translate(_SPLIT).split())
                 for word in seen - clean:
                     if word not in hits:
                         found = kind(word)
@@ -154,8 +161,11 @@ def signals(text: Column, stems: frozenset[str] = frozenset(), terms: Sequence[s
                 if not hits.keys().isdisjoint(seen):
                     words = list(_TERM.finditer(text))
                     for at, word in enumerate(words):
-                        if word[0] in hits:
-                            out[row, 2 if context(words, text, at, window) else hits[word[0]]] += 1
+                        found = hits.get(word[0].encode())
+                        if found is None and not word[0].isascii():
+                            found = kind_of_word(word[0])
+                        if found is not None:
+                            out[row, 2 if context(words, text, at, window) else found] += 1
                 if len(clean) > _MEMO:
                     clean.clear()
             yield pd.DataFrame(out, columns=SIGNALS)
@@ -184,12 +194,11 @@ class ToxicityModel:
         return scored.withColumn(score, 1 / (1 + F.exp(-total))).drop("signals")
 
 
-def learn_stems(docs: DataFrame, labels: DataFrame) -> frozenset[str]:
-    """Word beginnings of 4 to 9 letters that mark toxic documents, learned from a bounded sample of labelled ones.
+def learn_stems(labelled: DataFrame) -> frozenset[str]:
+    """Word beginnings of 4 to 9 letters that mark toxic documents, from a few labelled ones (``text``, ``toxic``).
 
     A stem needs at least 6 documents, four fifths of them toxic, and an excess of 5 standard deviations.
     """
-    sample = F.broadcast(labels.select("doc_id", "toxic").orderBy(F.xxhash64("doc_id")).limit(STEM_DOCUMENTS))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -202,7 +211,7 @@ def learn_stems(docs: DataFrame, labels: DataFrame) -> frozenset[str]:
                     toxic.update(own)
             yield pd.DataFrame({"stem": list(seen), "n": list(seen.values()), "toxic": [toxic[stem] for stem in seen]})
 
-    counts = docs.join(sample, "doc_id").select("text", "toxic").mapInPandas(count, "stem string, n long, toxic long")
+    counts = labelled.select("text", "toxic").mapInPandas(count, "stem string, n long, toxic long")
     counts = materialize(counts.groupBy("stem").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic")).where("n > 5"))
     whole = counts.where("stem = ''").first()
     if not whole or not 0 < whole["toxic"] < whole["n"]:
@@ -214,14 +223,17 @@ def learn_stems(docs: DataFrame, labels: DataFrame) -> frozenset[str]:
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, strength: float = 1.0) -> ToxicityModel:
-    """Fit the weights to every labelled document (``labels``: ``doc_id``, ``toxic``), by Newton's method.
+    """Learn stems and fit weights to labelled documents (``labels``: ``doc_id``, ``toxic``), by Newton's method.
 
-    Labelled rows are counted per distinct combination of levels, so what reaches the driver is bounded however
-    many there are. ``strength`` is how firmly the prior weights are held; without labels they are the model.
+    Of more than 10,000 labels a fixed sample by hash is used. Its rows are counted per distinct combination of
+    levels before they reach the driver. ``strength`` is how firmly the prior weights are held; without labels
+    they are the model.
     """
     labels = labels.where("toxic is not null").select("doc_id", "toxic")
-    stems = learn_stems(docs, labels)
-    counted = docs.select("doc_id", signals(F.col("text"), stems).alias("signals")).join(labels, "doc_id")
+    sample = F.broadcast(labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(FIT_DOCUMENTS))
+    labelled = stored(docs.select("doc_id", "text").join(sample, "doc_id").select("text", "toxic").repartition(32))
+    stems = learn_stems(labelled)
+    counted = labelled.select("toxic", signals(F.col("text"), stems).alias("signals"))
     cells = counted.groupBy(*[_level(name).alias(name) for name in SIGNALS]).agg(
         F.count("*").alias("n"), F.sum("toxic").alias("toxic")
     ).toPandas()
