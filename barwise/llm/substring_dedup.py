@@ -1,9 +1,9 @@
 """Removal of every byte string of a given length that an earlier document already has.
 
 A window of 50 bytes is known by its anchor: the smallest hash among its 16-byte strings. Equal windows have equal
-anchors, so only stretches of text whose anchor occurs in several documents can repeat. Where all stretches with an
-anchor are equal, the first document keeps it. Where they differ, they are brought together in shards, and a suffix
-array of each shard finds the windows they share.
+anchors, so only stretches of text whose anchor occurs in several documents can repeat. These are brought together in
+shards by anchor. The first document keeps each of several equal stretches. Where stretches with one anchor differ, a
+suffix array of the shard finds the windows they share.
 """
 
 from __future__ import annotations
@@ -59,7 +59,7 @@ def stretches(text: bytes, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray
 def _each_stretch(
     docs: DataFrame, schema: str, columns: Callable[[bytes, np.ndarray, np.ndarray], dict], keep: np.ndarray | None = None
 ) -> DataFrame:
-    """Rows ``anchor``, ``doc_id`` and ``columns(text, begins, ends)`` for the stretches whose anchor passes ``keep``."""
+    """Rows of ``anchor``, ``doc_id`` and ``columns(text, begins, ends)`` for the stretches whose anchor passes ``keep``."""
     filter_bits = None if keep is None else docs.sparkSession.sparkContext.broadcast(keep)
 
     def emit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -111,6 +111,21 @@ def _runs(doc: np.ndarray, start: np.ndarray, stretch: np.ndarray) -> pd.DataFra
     return pd.DataFrame({"doc_id": doc[first], "begin": start[first], "end": start[last] + LENGTH})
 
 
+def equal_stretches(rows: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
+    """The spans of stretches that a smaller document has whole, and the rows whose windows are still to compare."""
+    content = pd.factorize(rows["bytes"])[0]
+    doc = rows["doc_id"].to_numpy(np.int64)
+    first = np.full(int(content.max()) + 1, np.iinfo(np.int64).max)
+    np.minimum.at(first, content, doc)
+    later = rows[doc > first[content]]
+    spans = pd.DataFrame({
+        "doc_id": later["doc_id"], "begin": later["begin"], "end": later["begin"] + later["bytes"].str.len()
+    })
+    kinds = pd.Series(content).groupby(rows["anchor"].to_numpy())
+    mixed = kinds.transform("min").ne(kinds.transform("max")).to_numpy() | rows["divided"].to_numpy(bool)
+    return spans, rows[(doc == first[content]) & mixed].reset_index(drop=True)
+
+
 def shared_windows(rows: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
     """For stretches in one shard: the spans that a smaller document has, and windows still open in divided groups."""
     sizes = rows["bytes"].str.len().to_numpy(np.int64)
@@ -147,8 +162,10 @@ def _in_shards(groups: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Collect sorted rows up to a shard's size, cut where a group ends, and search each shard."""
 
     def search(rows: pd.DataFrame) -> pd.DataFrame:
-        spans, windows = shared_windows(rows.reset_index(drop=True))
-        both = pd.concat([spans, windows.assign(end=windows["begin"] + LENGTH)])
+        both, rows = equal_stretches(rows)
+        if len(rows):
+            spans, windows = shared_windows(rows)
+            both = pd.concat([both, spans, windows.assign(end=windows["begin"] + LENGTH)])
         for name in ("anchor", "window"):
             both[name] = (both[name] if name in both else pd.Series(pd.NA, index=both.index)).astype("Int64")
         return both[["doc_id", "begin", "end", "anchor", "window"]]
@@ -172,37 +189,31 @@ def _in_shards(groups: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """Spans ``doc_id``, ``begin``, ``end`` of bytes under windows that a document with a smaller ``doc_id`` has."""
     anchors = _each_stretch(docs, "", lambda text, begins, ends: {})
-    in_several = anchors.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-
-    def placed(text: bytes, begins: np.ndarray, ends: np.ndarray) -> dict:
-        hashes = [xxhash.xxh64_intdigest(text[i:j]) for i, j in zip(begins.tolist(), ends.tolist())]
-        return {"begin": begins, "end": ends, "content": np.array(hashes, dtype=np.uint64).view(np.int64)}
-
-    found = stored(_each_stretch(docs, ", begin long, end long, content long", placed, _filter_of(in_several)))
-    groups = stored(
-        found.groupBy("anchor").agg(
-            F.min("doc_id").alias("first"), F.max("doc_id").alias("last"),
-            (F.min("content") != F.max("content")).alias("mixed"), F.count("*").alias("count"),
-        ).where("first < last").drop("last")
+    several = stored(
+        anchors.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("n"))
+        .where("low < high").select("anchor", F.ceil(F.col("n") / GROUP).cast("int").alias("parts"))
     )
-    equal = found.join(groups.where("not mixed"), "anchor").where("doc_id > first").select("doc_id", "begin", "end")
+    divided = stored(several.where("parts > 1"))
 
     def with_bytes(text: bytes, begins: np.ndarray, ends: np.ndarray) -> dict:
         own = np.empty(len(begins), dtype=object)
         own[:] = [text[i:j] for i, j in zip(begins.tolist(), ends.tolist())]
         return {"begin": begins, "bytes": own}
 
-    mixed = groups.where("mixed").select("anchor", F.ceil(F.col("count") / GROUP).alias("parts"))
     dealt = (
-        _each_stretch(docs, ", begin long, bytes binary", with_bytes, _filter_of(mixed)).join(mixed, "anchor")
-        .withColumns({"part": F.pmod(F.xxhash64("doc_id", "begin"), "parts"), "divided": F.col("parts") > 1})
+        _each_stretch(docs, ", begin long, bytes binary", with_bytes, _filter_of(several))
+        .join(divided, "anchor", "left")
+        .withColumns({
+            "part": F.pmod(F.xxhash64("doc_id", "begin"), F.coalesce("parts", F.lit(1))),
+            "divided": F.col("parts").isNotNull(),
+        })
         .drop("parts").repartition("anchor", "part").sortWithinPartitions("anchor", "part")
     )
     searched = stored(dealt.mapInPandas(_in_shards, "doc_id long, begin long, end long, anchor long, window long"))
     windows = searched.where("window is not null")
     first = windows.groupBy("anchor", "window").agg(F.min("doc_id").alias("first"))
     across = windows.join(first, ["anchor", "window"]).where("doc_id > first").select("doc_id", "begin", "end")
-    return equal.union(searched.where("window is null").select("doc_id", "begin", "end")).union(across)
+    return searched.where("window is null").select("doc_id", "begin", "end").union(across)
 
 
 def dedup_substrings(docs: DataFrame) -> DataFrame:
