@@ -28,6 +28,12 @@ def rounded_4(c: Column) -> Column:
     return F.when(F.abs(c) < _LARGEST_SAFE, c.cast("decimal(38,10)").cast("decimal(38,4)"))
 
 
+def rounded_4_or_fail(c: Column, name: str) -> Column:
+    """As ``rounded_4``, but a value too large to round fails the job instead of becoming NULL."""
+    too_large = F.raise_error(F.lit(f"value of {name} is too large to round"))
+    return F.when(F.abs(c) >= _LARGEST_SAFE, too_large).otherwise(rounded_4(c))
+
+
 def decimal_overflows(c: Column, precision: int) -> Column:
     """True when a non-NULL value does not fit DECIMAL(precision,4) after rounding."""
     bound = 10 ** (precision - SCALE)
@@ -64,22 +70,13 @@ def quantize_volume(c: Column, name: str = "volume") -> Column:
     return F.when(long_overflows(c), F.raise_error(message)).otherwise(rounded_whole(c).cast("long"))
 
 
-_ID_EPOCH = "1900-01-01"
-_TICKER_BITS = 47
+_LARGEST_ID = (1 << 63) - 1
 
 
 def key_id(date: Column, ticker: Column) -> Column:
-    """Id for a new (date, ticker) key that depends on the key alone.
+    """Id for a new (date, ticker) key that depends on the key alone, for any date.
 
-    The day number since 1900 fills the high bits and a 47-bit hash of the
-    ticker the low bits; the bitwise complement makes every such id negative,
-    so it can never meet a serial id, which is positive. Two new keys can
-    share an id only if they fall on the same day and their tickers collide
-    in 47 bits; the writers check that ids stay unique before they commit.
+    It is a 63-bit hash of the key, and its bitwise complement makes every such id negative, so it can never meet
+    a serial id, which is positive. The writers check that ids stay unique before they commit.
     """
-    days = F.datediff(date, F.lit(_ID_EPOCH).cast("date")).cast("long")
-    in_range = (days >= 0) & (days < (1 << (63 - _TICKER_BITS)))
-    bits = F.shiftleft(days, _TICKER_BITS).bitwiseOR(F.xxhash64(ticker).bitwiseAND(F.lit((1 << _TICKER_BITS) - 1)))
-    return F.when(in_range, F.bitwise_not(bits)).otherwise(
-        F.raise_error(F.lit("date outside the id range 1900-01-01 to 2079-06-05"))
-    )
+    return F.bitwise_not(F.xxhash64(date, ticker).bitwiseAND(F.lit(_LARGEST_ID)))

@@ -61,9 +61,12 @@ def late_deliveries(files: DataFrame, run_requests: DataFrame, threshold_seconds
     """Files delivered more than ``threshold_seconds`` after their attempt started."""
     started = run_requests.where(F.col("started_at").isNotNull()).select("run_id", "started_at")
     joined = files.select("file_id", "run_id", "ticker", "delivered_at").join(started, "run_id")
-    micros = F.timestamp_diff("MICROSECOND", F.col("started_at"), F.col("delivered_at"))
-    return joined.where(micros > F.lit(threshold_seconds * 1_000_000)).select(
-        "file_id", "run_id", "ticker", F.floor(micros / F.lit(1_000_000)).cast("long").alias("delay_seconds")
+    # The difference of two timestamps without a zone; no session time zone takes part.
+    delay = F.col("delivered_at") - F.col("started_at")
+    parts = (("DAY", 86_400), ("HOUR", 3_600), ("MINUTE", 60), ("SECOND", 1))
+    seconds = sum((F.extract(F.lit(part), delay) * size for part, size in parts), F.lit(0))
+    return joined.where(seconds > threshold_seconds).select(
+        "file_id", "run_id", "ticker", F.floor(seconds).cast("long").alias("delay_seconds")
     )
 
 

@@ -29,6 +29,8 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from barwise.session import materialize
+
 RSI_METHODS = ("wilder", "adjusted", "recursive")
 MART_COLUMNS = ["date", "ticker", "close", "ma7", "ma30", "rsi14", "daily_return", "volatility"]
 
@@ -209,7 +211,8 @@ def sort_bars(stored_prices: DataFrame) -> DataFrame:
         .withColumn("_m", F.monotonically_increasing_id())
     )
     # monotonically_increasing_id is (partition index << 33) + position within the partition.
-    local = ordered.withColumn("_r", F.col("_m") - F.shiftleft(F.col("_p").cast("long"), 33) + 1)
+    # Range bounds come from a sample, so rows and sizes must both read one stored partitioning.
+    local = materialize(ordered.withColumn("_r", F.col("_m") - F.shiftleft(F.col("_p").cast("long"), 33) + 1))
     sizes = local.groupBy("_p").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.withColumn(
         "_offset",

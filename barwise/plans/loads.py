@@ -35,7 +35,6 @@ MART_RUN_TS = dt.datetime(2025, 1, 2)
 MERGE_MONTH = (dt.date(2025, 1, 1), dt.date(2025, 2, 1))
 DAILY_RUN_DATE = dt.date(2026, 6, 30)
 JOB_RUN_TS = dt.datetime(2027, 1, 1)
-EQUIVALENCE_RUN_DAYS = 3
 
 
 def _warehouse(spark: SparkSession, t: SourceTables) -> Warehouse:
@@ -155,10 +154,18 @@ def backfill_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return written
 
 
+def backfill_one_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest manual backfill that passes the gate, loaded alone: metric rows it rebuilds."""
+    t = SourceTables(spark, data_dir)
+    written, _ = jobs.backfill_one_run(t, _warehouse(spark, t), JOB_RUN_TS)
+    return written
+
+
 def history_equivalence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three consecutive daily runs applied one by one versus all at once: differing rows per table."""
+    """All scheduled runs applied step by step versus all at once: differing rows per table."""
     t = SourceTables(spark, data_dir)
-    run_dates = [DAILY_RUN_DATE - dt.timedelta(days=k) for k in range(EQUIVALENCE_RUN_DAYS)]
+    scheduled = t.run_requests.where("run_kind = 'scheduled'").select("logical_date").distinct()
+    run_dates = [row["logical_date"] for row in scheduled.collect()]
     root = scratch_root(spark)
     incremental = seeded_warehouse(spark, f"{root}/incremental", t.stored_prices, t.stored_metrics)
     full = seeded_warehouse(spark, f"{root}/full", t.stored_prices, t.stored_metrics)

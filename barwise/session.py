@@ -4,7 +4,8 @@ Every job that rewrites a table it also reads, or that must survive the loss
 of an executor, materialises intermediate results with a reliable
 ``DataFrame.checkpoint()``. The checkpoint folder is the one the cluster
 names in ``spark.checkpoint.dir``; only when the session has none (a local
-test session, for instance) is a folder under the SQL warehouse used.
+test session, for instance) is a folder under the SQL warehouse used. On a
+cluster a missing setting is an error, since that folder may be local.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         if sc is not None:
             sc.setCheckpointDir(configured)
         return configured
+    if sc is not None and not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
     fallback = f"{warehouse.rstrip('/')}/{_FALLBACK_SUBDIR}"
     if sc is not None:

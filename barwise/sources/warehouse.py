@@ -3,15 +3,13 @@
 Both tables are keyed on (date, ticker) and partitioned by ``month``
 (``yyyy-MM`` of the date). An upsert touches only the months its batch
 covers: it reads those partitions (static partition pruning on a short list
-of month literals), merges the batch in, cuts the lineage with a reliable
-checkpoint on shared storage and rewrites just those partitions with
-dynamic partition overwrite. Months outside the batch are never read or
+of month literals), merges the batch in, writes the merged months to a folder
+of their own and replaces just those partitions with them. Months outside the batch are never read or
 written, so the cost of a daily upsert follows the batch, not the table.
 
-Parquet folders have no transactions. Spark stages the new partition files
-and moves them in at job commit; a failed job leaves the previous files in
-place, and rerunning the same upsert converges to the same table because an
-upsert is idempotent. Each table is committed on its own.
+Parquet folders have no transactions. A rewrite that a crash interrupts is
+finished from its own folder when the warehouse is next opened, so no stored
+row is lost. Each table is committed on its own.
 """
 
 from __future__ import annotations
@@ -26,6 +24,7 @@ from barwise.functions.storage import MART_VALUE_COLUMNS
 from barwise.operators.merge import BAR_VALUES, KEY, upsert_rows
 from barwise.operators.quality import constraint_report, require_ok
 from barwise.session import materialize
+from barwise.sources.commits import finish_writes, replace_partitions
 from barwise.tables import STORED_METRICS, STORED_PRICES
 
 MONTH = "month"
@@ -92,6 +91,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        for name in TABLES:
+            finish_writes(spark, self.path(name), MONTH)
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -137,13 +138,13 @@ class Warehouse:
     def upsert(self, table: str, batch: DataFrame, run_ts) -> DataFrame:
         """Upsert batch rows (key plus stored-typed values) into ``table``.
 
-        Batch keys take all batch values, a NULL included, and the run stamp;
+        ``batch`` is read more than once, so pass it materialised. Batch keys take all batch values, a NULL included, and the run stamp;
         stored ids survive; other rows stay as they are. Returns the rewritten
         month partitions with ``is_new`` and ``stamped`` flags, materialised.
         An empty batch changes nothing.
         """
         spec = TABLES[table]
-        batch = materialize(batch.select(*KEY, *spec.values))
+        batch = batch.select(*KEY, *spec.values)
         touched = F.collect_set(F.date_format(F.col("date"), "yyyy-MM")).alias("_months")
         checked = require_ok(constraint_report(batch, extra=[touched]), f"constraints of the {table} batch")
         months = sorted(m for m in checked["_months"] if m is not None)
@@ -158,13 +159,7 @@ class Warehouse:
         if shared.limit(1).count():
             raise ValueError(f"{table}: a new key's id is already in use; refusing to write")
         columns = [f.name for f in spec.schema.fields]
-        (
-            _clustered(merged.select(*columns, MONTH))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(MONTH)
-            .parquet(self.path(table))
-        )
+        replace_partitions(merged.select(*columns, MONTH), self.path(table), MONTH)
         return merged
 
     def describe(self) -> DataFrame:
