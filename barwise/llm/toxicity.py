@@ -29,7 +29,7 @@ REPORTING = frozenset(("called", "insult", "quote", "quoted", "said", "says", "s
 QUOTES = "\"'`«»‘’“”„"
 SIGNALS = ("direct", "misspelt", "quoted", "learned")
 #: Weights before any label is seen: the intercept, then one per signal. Labels pull away from these.
-PRIOR = (-3.0, 2.0, 1.5, 0.3, 1.5)
+PRIOR = (-3.0, 3.5, 2.5, 0.3, 2.0)
 #: Labelled documents to which a model is fitted at most, and the stems it learns at most.
 FIT_DOCUMENTS = 10_000
 MOST_STEMS = 2_000
@@ -175,7 +175,7 @@ def signals(text: Column, stems: frozenset[str] = frozenset(), terms: Sequence[s
 
 def _level(name: str) -> Column:
     """Counts on a logarithmic scale in half steps, so all labelled rows fall into few distinct cells."""
-    return F.round(2 * F.log2(1 + F.col(f"signals.{name}"))) / 2
+    return F.round(2 * F.log2(1 + F.col(f"_signals.{name}"))) / 2
 
 
 @dataclass(frozen=True)
@@ -187,11 +187,11 @@ class ToxicityModel:
 
     def add_score(self, docs: DataFrame, text: str = "text", score: str = "score") -> DataFrame:
         """Add the probability, from 0 to 1, that a text is toxic. Nothing but the text is looked at."""
-        scored = docs.withColumn("signals", signals(F.col(text), self.stems))
+        scored = docs.withColumn("_signals", signals(F.col(text), self.stems))
         total = F.lit(self.weights[0])
         for name, weight in zip(SIGNALS, self.weights[1:]):
             total = total + F.lit(weight) * _level(name)
-        return scored.withColumn(score, 1 / (1 + F.exp(-total))).drop("signals")
+        return scored.withColumn(score, 1 / (1 + F.exp(-total))).drop("_signals")
 
 
 def learn_stems(labelled: DataFrame) -> frozenset[str]:
@@ -233,7 +233,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, strength: float = 1.0) -> T
     sample = F.broadcast(labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(FIT_DOCUMENTS))
     labelled = stored(docs.select("doc_id", "text").join(sample, "doc_id").select("text", "toxic").repartition(32))
     stems = learn_stems(labelled)
-    counted = labelled.select("toxic", signals(F.col("text"), stems).alias("signals"))
+    counted = labelled.select("toxic", signals(F.col("text"), stems).alias("_signals"))
     cells = counted.groupBy(*[_level(name).alias(name) for name in SIGNALS]).agg(
         F.count("*").alias("n"), F.sum("toxic").alias("toxic")
     ).toPandas()
