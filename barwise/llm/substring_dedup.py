@@ -8,7 +8,7 @@ suffix array of the shard finds the windows they share.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -23,19 +23,26 @@ LENGTH = 50
 ANCHOR = 16
 #: Bits of the filter that spares most stretches the shuffle. It only saves work: a full filter lets all pass.
 FILTER_BITS = 28
+PAGE_BITS = 1 << 19
 #: Stretches with one anchor that a shard takes at most; more are dealt over several.
 GROUP = 4096
 SHARD_BYTES = 1 << 22
-_EMIT = 1 << 18
-
-
-def stretches(text: bytes, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of neighbouring windows with one anchor: the anchors, where each run begins, and where its bytes end."""
-    n = len(text) - length + 1
-    if n <= 0:
-        return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
-    words = np.ndarray((len(text) - 7,), "<u8", text, strides=(1,))
-    least = words[: len(text) - ANCHOR + 1] * np.uint64(0x9E3779B97F4A7C15)
+#: Bytes of text per bucket when anchors are counted.
+BUCKET_BYTES = 1 << 24
+#: Bytes of text searched at once, anchors merged at once, and stretches emitted at once.
+_TOGETHER = 1 << 16
+_MERGE = 1 << 21
+_EMIT = 1 << 17
+
+
+def stretches(texts: list[bytes], length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of neighbouring windows with one anchor: anchor, number of the text, where a run begins and its bytes end."""
+    sizes = np.fromiter(map(len, texts), dtype=np.int64, count=len(texts))
+    heads = np.cumsum(sizes) - sizes
+    joined = b"".join(texts) + bytes(length)
+    n = len(joined) - length + 1
+    words = np.ndarray((len(joined) - 7,), "<u8", joined, strides=(1,)).copy()
+    least = words[: len(joined) - ANCHOR + 1] * np.uint64(0x9E3779B97F4A7C15)
     least ^= words[ANCHOR - 8 :] * np.uint64(0xC2B2AE3D27D4EB4F)
     least ^= least >> np.uint64(29)
     least *= np.uint64(0xBF58476D1CE4E5B9)
@@ -45,61 +52,150 @@ def stretches(text: bytes, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray
         step = min(size, wanted - size)
         least = np.minimum(least[: len(least) - step], least[step:])
         size += step
-    cuts = np.flatnonzero(least[1:] != least[:-1]) + 1
-    begins = np.append(0, cuts)
-    ends = np.append(cuts, n)
-    if (ends - begins).max() > length:  # periodic text: one anchor can last for very long
+    new = np.append(True, least[1:] != least[:-1])
+    new[heads] = True
+    new[np.maximum(heads, heads + sizes - length + 1)] = True  # windows from here on leave their text
+    begins = np.flatnonzero(new)
+    ends = np.append(begins[1:], n)
+    own = np.searchsorted(heads, begins, side="right") - 1
+    inside = begins + length <= heads[own] + sizes[own]
+    begins, ends, own = begins[inside], ends[inside], own[inside]
+    if len(begins) and (ends - begins).max() > length:  # periodic text: one anchor can last for very long
         parts = -(-(ends - begins) // length)
         nth = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-        begins, ends = np.repeat(begins, parts) + nth * length, np.repeat(ends, parts)
+        begins, ends, own = np.repeat(begins, parts) + nth * length, np.repeat(ends, parts), np.repeat(own, parts)
         ends = np.minimum(begins + length, ends)
-    return least[begins], begins, ends + length - 1
+    # Least hashes are small numbers; the product spreads them over the whole range again.
+    return least[begins] * np.uint64(0x9E3779B97F4A7C15), own, begins - heads[own], ends + length - 1 - heads[own]
+
+
+def _text_groups(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, list[bytes]]]:
+    """Ids and texts of a few documents at a time, so that short ones share the cost of a call."""
+    for batch in batches:
+        ids, texts, held = [], [], 0
+        for doc_id, text in zip(batch["doc_id"], batch["text"]):
+            ids.append(doc_id)
+            texts.append(text.encode())
+            held += len(texts[-1])
+            if held > _TOGETHER:
+                yield np.array(ids, dtype=np.int64), texts
+                ids, texts, held = [], [], 0
+        if texts:
+            yield np.array(ids, dtype=np.int64), texts
+
+
+def _merged(anchor: np.ndarray, low: np.ndarray, high: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, ...]:
+    """One entry per anchor, in order: its smallest and largest document and how many stretches have it."""
+    order = np.argsort(anchor)
+    anchor = anchor[order]
+    heads = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1]))
+    return (
+        anchor[heads], np.minimum.reduceat(low[order], heads), np.maximum.reduceat(high[order], heads),
+        np.add.reduceat(count[order], heads),
+    )
 
 
-def _each_stretch(
-    docs: DataFrame, schema: str, columns: Callable[[bytes, np.ndarray, np.ndarray], dict], keep: np.ndarray | None = None
-) -> DataFrame:
-    """Rows of ``anchor``, ``doc_id`` and ``columns(text, begins, ends)`` for the stretches whose anchor passes ``keep``."""
-    filter_bits = None if keep is None else docs.sparkSession.sparkContext.broadcast(keep)
+def shared_anchors(texts: DataFrame) -> DataFrame:
+    """The anchors that several documents have, as pieces of a filter: ``page``, ``first`` and ``bits``.
 
-    def emit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def table(parts: list[dict]) -> pd.DataFrame:
-            return pd.DataFrame({name: np.concatenate([p[name] for p in parts]) for name in parts[0]})
-
-        for batch in batches:
-            parts, held = [], 0
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                text = text.encode()
-                anchors, begins, ends = stretches(text)
-                if filter_bits is not None:
-                    slot = anchors >> np.uint64(64 - FILTER_BITS)
-                    word = filter_bits.value[(slot >> np.uint64(6)).astype(np.int64)]
-                    passed = (word >> (slot & np.uint64(63))) & np.uint64(1) == 1
-                    anchors, begins, ends = anchors[passed], begins[passed], ends[passed]
-                if len(anchors):
-                    own = {"anchor": anchors.view(np.int64), "doc_id": np.full(len(anchors), doc_id, dtype=np.int64)}
-                    parts.append(own | columns(text, begins, ends))
-                    held += len(anchors)
-                if held > _EMIT:
-                    yield table(parts)
-                    parts, held = [], 0
-            if parts:
-                yield table(parts)
-
-    texts = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
-    return texts.mapInPandas(emit, f"anchor long, doc_id long{schema}")
+    Rows with an ``anchor`` instead name one so frequent that its stretches are dealt over several ``parts``.
 
+    Tasks merge their own anchors first and send them packed, one row per bucket of anchors, so a frequent anchor is
+    one entry per task. Buckets grow in number with the text, not in size.
+    """
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = np.uint64(1 + size // BUCKET_BYTES)
+
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def rows(parts: list[tuple[np.ndarray, np.ndarray]]) -> pd.DataFrame:
+            anchors, ids = (np.concatenate(x) for x in zip(*parts))
+            anchor, low, high, count = _merged(anchors, ids, ids, np.ones_like(ids))
+            bucket = (anchor >> np.uint64(32)) * buckets >> np.uint64(32)
+            heads = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1]))
+            # Bytes of equal weight lie together and differences are mostly 0, which compresses well.
+            table = np.stack([anchor.view(np.int64), low, high - low, count - 1])
+            pieces = np.split(table, heads[1:], axis=1)
+            packed = [np.ascontiguousarray(x).view(np.uint8).reshape(-1, 8).T.tobytes() for x in pieces]
+            return pd.DataFrame({"bucket": bucket[heads].astype(np.int64), "packed": packed})
+
+        parts, held = [], 0
+        for ids, own_texts in _text_groups(batches):
+            anchors, own, _, _ = stretches(own_texts)
+            if len(anchors):
+                parts.append((anchors, ids[own]))
+                held += len(anchors)
+            if held > _MERGE:
+                yield rows(parts)
+                parts, held = [], 0
+        if parts:
+            yield rows(parts)
+
+    def shared(rows: pd.DataFrame) -> pd.DataFrame:
+        tables = [np.frombuffer(x, np.uint8).reshape(8, -1).T.copy().view(np.int64).reshape(4, -1) for x in rows["packed"]]
+        anchor, low, more, again = np.concatenate(tables, axis=1)
+        anchor, low, high, count = _merged(anchor.view(np.uint64), low, low + more, again + 1)
+        several = low < high
+        parts = -(-count // GROUP)
+        dealt = several & (parts > 1)
+        both = pd.concat([
+            _filter_pieces(anchor[several]), pd.DataFrame({"anchor": anchor[dealt].view(np.int64), "parts": parts[dealt]})
+        ])
+        return both.astype({name: "Int64" for name in ("page", "first", "anchor", "parts")})
+
+    packed = texts.mapInPandas(pack, "bucket long, packed binary")
+    return packed.groupBy("bucket").applyInPandas(shared, "page int, first int, bits binary, anchor long, parts int")
+
+
+def _candidates(texts: DataFrame, keep: np.ndarray) -> DataFrame:
+    """The stretches whose anchor passes the filter: ``anchor``, ``doc_id``, ``begin`` and ``bytes``."""
+    filter_bits = texts.sparkSession.sparkContext.broadcast(keep)
 
-def _filter_of(anchors: DataFrame) -> np.ndarray:
+    def emit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parts, held = [], 0
+        for ids, own_texts in _text_groups(batches):
+            anchors, own, begins, ends = stretches(own_texts)
+            slot = anchors >> np.uint64(64 - FILTER_BITS)
+            word = filter_bits.value[(slot >> np.uint64(6)).astype(np.int64)]
+            passed = (word >> (slot & np.uint64(63))) & np.uint64(1) == 1
+            anchors, own, begins, ends = anchors[passed], own[passed], begins[passed], ends[passed]
+            data = [own_texts[k][i:j] for k, i, j in zip(own.tolist(), begins.tolist(), ends.tolist())]
+            parts.append(pd.DataFrame({"anchor": anchors.view(np.int64), "doc_id": ids[own], "begin": begins, "bytes": data}))
+            held += len(data)
+            if held > _EMIT:
+                yield pd.concat(parts)
+                parts, held = [], 0
+        if parts:
+            yield pd.concat(parts)
+
+    return texts.mapInPandas(emit, "anchor long, doc_id long, begin long, bytes binary")
+
+
+def _filter_pieces(anchors: np.ndarray) -> pd.DataFrame:
+    """The filter bits of sorted anchors: ``page``, the first byte within it and the ``bits`` from there."""
+    slot = (anchors >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+    rows = []
+    for own in np.split(slot, np.flatnonzero(slot[1:] // PAGE_BITS != slot[:-1] // PAGE_BITS) + 1):
+        if len(own):
+            page, begin = own[0] // PAGE_BITS, own[0] % PAGE_BITS // 8
+            bits = np.zeros(own[-1] // 8 * 8 + 8 - own[0] // 8 * 8, dtype=bool)
+            bits[own - own[0] // 8 * 8] = True
+            rows.append((page, begin, np.packbits(bits, bitorder="little").tobytes()))
+    return pd.DataFrame(rows, columns=["page", "first", "bits"])
+
+
+def _filter_of(pieces: DataFrame) -> np.ndarray:
     """A bitmap of fixed size that has a bit for each anchor."""
-    slot = F.shiftrightunsigned("anchor", 64 - FILTER_BITS)
-    words = anchors.groupBy(F.shiftright(slot, 6).cast("int").alias("word")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(anchor, {64 - FILTER_BITS}) & 63 as int))")).alias("bits")
-    )
-    found = words.toPandas()
-    bitmap = np.zeros(1 << (FILTER_BITS - 6), dtype=np.uint64)
-    bitmap[found["word"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64).view(np.uint64)
-    return bitmap
+
+    def joined(rows: pd.DataFrame) -> pd.DataFrame:
+        page = np.zeros(PAGE_BITS // 8, dtype=np.uint8)
+        for first, bits in zip(rows["first"], rows["bits"]):
+            page[first : first + len(bits)] |= np.frombuffer(bits, np.uint8)
+        return pd.DataFrame({"page": rows["page"].iloc[:1], "bits": [page.tobytes()]})
+
+    bitmap = np.zeros((1 << FILTER_BITS) // PAGE_BITS * PAGE_BITS // 8, dtype=np.uint8).reshape(-1, PAGE_BITS // 8)
+    for row in pieces.groupBy("page").applyInPandas(joined, "page int, bits binary").collect():
+        bitmap[row["page"]] = np.frombuffer(row["bits"], np.uint8)
+    return bitmap.reshape(-1).view("<u8")
 
 
 def _runs(doc: np.ndarray, start: np.ndarray, stretch: np.ndarray) -> pd.DataFrame:
@@ -119,7 +215,7 @@ def equal_stretches(rows: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
     np.minimum.at(first, content, doc)
     later = rows[doc > first[content]]
     spans = pd.DataFrame({
-        "doc_id": later["doc_id"], "begin": later["begin"], "end": later["begin"] + later["bytes"].str.len()
+        "doc_id": later["doc_id"], "begin": later["begin"], "end": later["begin"] + later["size"]
     })
     kinds = pd.Series(content).groupby(rows["anchor"].to_numpy())
     mixed = kinds.transform("min").ne(kinds.transform("max")).to_numpy() | rows["divided"].to_numpy(bool)
@@ -128,7 +224,7 @@ def equal_stretches(rows: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
 
 def shared_windows(rows: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
     """For stretches in one shard: the spans that a smaller document has, and windows still open in divided groups."""
-    sizes = rows["bytes"].str.len().to_numpy(np.int64)
+    sizes = rows["size"].to_numpy(np.int64)
     raw = np.frombuffer(b"\0".join(rows["bytes"]) + b"\0", dtype=np.uint8)
     own = np.repeat(np.arange(len(rows)), sizes + 1)
     offset = np.arange(len(raw)) - np.repeat(np.cumsum(sizes + 1) - sizes - 1, sizes + 1)
@@ -136,9 +232,9 @@ def shared_windows(rows: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
     text[np.cumsum(sizes + 1) - 1] = 1  # ends of stretches sort below all bytes
     text = np.append(text, 0)
     order = suffix_order(text, LENGTH)
-    shared = shares_prefix(text, order, LENGTH)
     order = order[order < len(raw)]
     order = order[offset[order] + LENGTH <= sizes[own[order]]]
+    shared = shares_prefix(text, order, LENGTH)
     group = np.cumsum(~shared[order])
     doc = rows["doc_id"].to_numpy(np.int64)[own[order]]
     least = np.full(int(group[-1]) + 1 if len(group) else 1, np.iinfo(np.int64).max)
@@ -172,13 +268,14 @@ def _in_shards(groups: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
     held = None
     for rows in groups:
+        rows["size"] = np.fromiter(map(len, rows["bytes"]), dtype=np.int64, count=len(rows))
         held = rows if held is None else pd.concat([held, rows], ignore_index=True)
-        while len(held) and held["bytes"].str.len().sum() > SHARD_BYTES:
+        while len(held) and held["size"].sum() > SHARD_BYTES:
             anchor, part = held["anchor"].to_numpy(), held["part"].to_numpy()
             ends = np.flatnonzero((anchor[1:] != anchor[:-1]) | (part[1:] != part[:-1])) + 1
             if not len(ends):
                 break
-            reached = held["bytes"].str.len().cumsum().to_numpy()[ends - 1]
+            reached = held["size"].cumsum().to_numpy()[ends - 1]
             cut = int(ends[min(np.searchsorted(reached, SHARD_BYTES), len(ends) - 1)])
             yield search(held.iloc[:cut])
             held = held.iloc[cut:].reset_index(drop=True)
@@ -188,20 +285,11 @@ def _in_shards(groups: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """Spans ``doc_id``, ``begin``, ``end`` of bytes under windows that a document with a smaller ``doc_id`` has."""
-    anchors = _each_stretch(docs, "", lambda text, begins, ends: {})
-    several = stored(
-        anchors.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("n"))
-        .where("low < high").select("anchor", F.ceil(F.col("n") / GROUP).cast("int").alias("parts"))
-    )
-    divided = stored(several.where("parts > 1"))
-
-    def with_bytes(text: bytes, begins: np.ndarray, ends: np.ndarray) -> dict:
-        own = np.empty(len(begins), dtype=object)
-        own[:] = [text[i:j] for i, j in zip(begins.tolist(), ends.tolist())]
-        return {"begin": begins, "bytes": own}
-
+    texts = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
+    several = stored(shared_anchors(texts))
+    divided = stored(several.where("anchor is not null").select("anchor", "parts"))
     dealt = (
-        _each_stretch(docs, ", begin long, bytes binary", with_bytes, _filter_of(several))
+        _candidates(texts, _filter_of(several.where("page is not null")))
         .join(divided, "anchor", "left")
         .withColumns({
             "part": F.pmod(F.xxhash64("doc_id", "begin"), F.coalesce("parts", F.lit(1))),

@@ -31,7 +31,7 @@ def _induce(text: np.ndarray, smaller: np.ndarray, leftmost: np.ndarray) -> np.n
             again = before[symbols == own]
             before, symbols = before[symbols != own], symbols[symbols != own]
             if len(before):
-                by = np.argsort(symbols, kind="stable")
+                by = np.argsort(symbols.astype(np.uint16), kind="stable")
                 before, symbols = before[by], symbols[by]
                 cuts = np.flatnonzero(symbols[1:] != symbols[:-1]) + 1
                 for symbol, part in zip(symbols[np.append(0, cuts)].tolist(), np.split(before, cuts)):
@@ -63,7 +63,7 @@ def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
     """
     smaller = _suffix_types(text)
     leftmost = np.flatnonzero(smaller[1:] & ~smaller[:-1]) + 1
-    by_symbol = leftmost[np.argsort(text[leftmost], kind="stable")]
+    by_symbol = leftmost[np.argsort(text[leftmost].astype(np.uint16), kind="stable")]
     order = _induce(text, smaller, by_symbol)
     is_leftmost = np.zeros(len(text), dtype=bool)
     is_leftmost[leftmost] = True
@@ -91,11 +91,16 @@ def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
 
 
 def shares_prefix(text: np.ndarray, order: np.ndarray, length: int) -> np.ndarray:
-    """By text position: whether a suffix has its first ``length`` symbols in common with the one sorted before it."""
+    """By text position: whether a suffix has its first ``length`` symbols in common with the one sorted before it.
+
+    Symbols under 65536 are compared four at a time.
+    """
     shared = np.zeros(len(text), dtype=bool)
+    words = np.ndarray((len(text),), "<u8", np.append(text, [0, 0, 0]).astype("<u2"), strides=(2,)).copy()
     left, right = order[:-1], order[1:]
     rows = np.flatnonzero(np.maximum(left, right) + length <= len(text))
-    for k in range(length):
-        rows = rows[text[left[rows] + k] == text[right[rows] + k]]
+    for k in range(0, length, 4):
+        differs = words[left[rows] + k] ^ words[right[rows] + k]
+        rows = rows[differs << np.uint64(16 * max(0, k + 4 - length)) == 0]
     shared[right[rows]] = True
     return shared
