@@ -32,7 +32,9 @@ BUCKET_BYTES = 1 << 24
 #: Bytes of text searched at once, anchors merged at once, and stretches emitted at once.
 _TOGETHER = 1 << 16
 _MERGE = 1 << 21
-_EMIT = 1 << 17
+_EMIT = 1 << 18
+#: What a row weighs in a shard besides its bytes.
+_ROW = 8
 
 
 def stretches(texts: list[bytes], length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -146,11 +148,29 @@ def shared_anchors(texts: DataFrame) -> DataFrame:
     return packed.groupBy("bucket").applyInPandas(shared, "page int, first int, bits binary, anchor long, parts int")
 
 
+def _repeats(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """A number for the content of each stretch, and whether a smaller document among the rows has the same."""
+    content = pd.factorize(rows["bytes"])[0]
+    doc = rows["doc_id"].to_numpy(np.int64)
+    first = np.full(int(content.max(initial=0)) + 1, np.iinfo(np.int64).max)
+    np.minimum.at(first, content, doc)
+    return content, doc > first[content]
+
+
 def _candidates(texts: DataFrame, keep: np.ndarray) -> DataFrame:
-    """The stretches whose anchor passes the filter: ``anchor``, ``doc_id``, ``begin`` and ``bytes``."""
+    """The stretches whose anchor passes the filter: ``anchor``, ``doc_id``, ``begin``, ``end`` and ``bytes``.
+
+    Where a task sees that a smaller document has the same stretch, its bytes are settled and stay behind: they are
+    empty, so much-repeated passages cost little to send.
+    """
     filter_bits = texts.sparkSession.sparkContext.broadcast(keep)
 
     def emit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def unsettled(parts: list[pd.DataFrame]) -> pd.DataFrame:
+            rows = pd.concat(parts, ignore_index=True)
+            rows.loc[_repeats(rows)[1], "bytes"] = b""
+            return rows
+
         parts, held = [], 0
         for ids, own_texts in _text_groups(batches):
             anchors, own, begins, ends = stretches(own_texts)
@@ -159,15 +179,17 @@ def _candidates(texts: DataFrame, keep: np.ndarray) -> DataFrame:
             passed = (word >> (slot & np.uint64(63))) & np.uint64(1) == 1
             anchors, own, begins, ends = anchors[passed], own[passed], begins[passed], ends[passed]
             data = [own_texts[k][i:j] for k, i, j in zip(own.tolist(), begins.tolist(), ends.tolist())]
-            parts.append(pd.DataFrame({"anchor": anchors.view(np.int64), "doc_id": ids[own], "begin": begins, "bytes": data}))
+            parts.append(
+                pd.DataFrame({"anchor": anchors.view(np.int64), "doc_id": ids[own], "begin": begins, "end": ends, "bytes": data})
+            )
             held += len(data)
             if held > _EMIT:
-                yield pd.concat(parts)
+                yield unsettled(parts)
                 parts, held = [], 0
         if parts:
-            yield pd.concat(parts)
+            yield unsettled(parts)
 
-    return texts.mapInPandas(emit, "anchor long, doc_id long, begin long, bytes binary")
+    return texts.mapInPandas(emit, "anchor long, doc_id long, begin long, end long, bytes binary")
 
 
 def _filter_pieces(anchors: np.ndarray) -> pd.DataFrame:
@@ -209,17 +231,11 @@ def _runs(doc: np.ndarray, start: np.ndarray, stretch: np.ndarray) -> pd.DataFra
 
 def equal_stretches(rows: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
     """The spans of stretches that a smaller document has whole, and the rows whose windows are still to compare."""
-    content = pd.factorize(rows["bytes"])[0]
-    doc = rows["doc_id"].to_numpy(np.int64)
-    first = np.full(int(content.max()) + 1, np.iinfo(np.int64).max)
-    np.minimum.at(first, content, doc)
-    later = rows[doc > first[content]]
-    spans = pd.DataFrame({
-        "doc_id": later["doc_id"], "begin": later["begin"], "end": later["begin"] + later["size"]
-    })
+    content, again = _repeats(rows)
+    spans = rows.loc[again, ["doc_id", "begin", "end"]]
     kinds = pd.Series(content).groupby(rows["anchor"].to_numpy())
     mixed = kinds.transform("min").ne(kinds.transform("max")).to_numpy() | rows["divided"].to_numpy(bool)
-    return spans, rows[(doc == first[content]) & mixed].reset_index(drop=True)
+    return spans, rows[~again & mixed].reset_index(drop=True)
 
 
 def shared_windows(rows: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
@@ -258,9 +274,11 @@ def _in_shards(groups: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Collect sorted rows up to a shard's size, cut where a group ends, and search each shard."""
 
     def search(rows: pd.DataFrame) -> pd.DataFrame:
-        both, rows = equal_stretches(rows)
-        if len(rows):
-            spans, windows = shared_windows(rows)
+        settled = rows["size"] == 0
+        spans, open_rows = equal_stretches(rows[~settled])
+        both = pd.concat([rows.loc[settled, ["doc_id", "begin", "end"]], spans])
+        if len(open_rows):
+            spans, windows = shared_windows(open_rows)
             both = pd.concat([both, spans, windows.assign(end=windows["begin"] + LENGTH)])
         for name in ("anchor", "window"):
             both[name] = (both[name] if name in both else pd.Series(pd.NA, index=both.index)).astype("Int64")
@@ -270,12 +288,12 @@ def _in_shards(groups: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for rows in groups:
         rows["size"] = np.fromiter(map(len, rows["bytes"]), dtype=np.int64, count=len(rows))
         held = rows if held is None else pd.concat([held, rows], ignore_index=True)
-        while len(held) and held["size"].sum() > SHARD_BYTES:
+        while len(held) and (held["size"] + _ROW).sum() > SHARD_BYTES:
             anchor, part = held["anchor"].to_numpy(), held["part"].to_numpy()
             ends = np.flatnonzero((anchor[1:] != anchor[:-1]) | (part[1:] != part[:-1])) + 1
             if not len(ends):
                 break
-            reached = held["size"].cumsum().to_numpy()[ends - 1]
+            reached = (held["size"] + _ROW).cumsum().to_numpy()[ends - 1]
             cut = int(ends[min(np.searchsorted(reached, SHARD_BYTES), len(ends) - 1)])
             yield search(held.iloc[:cut])
             held = held.iloc[cut:].reset_index(drop=True)
