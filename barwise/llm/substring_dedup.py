@@ -139,9 +139,8 @@ def shared_anchors(texts: DataFrame) -> DataFrame:
         several = low < high
         parts = -(-count // GROUP)
         dealt = several & (parts > 1)
-        both = pd.concat([
-            _filter_pieces(anchor[several]), pd.DataFrame({"anchor": anchor[dealt].view(np.int64), "parts": parts[dealt]})
-        ])
+        divided = pd.DataFrame({"anchor": anchor[dealt].view(np.int64), "parts": parts[dealt]}, dtype="Int64")
+        both = pd.concat([_filter_pieces(anchor[several]), divided])  # Int64 keeps all bits beside missing values
         return both.astype({name: "Int64" for name in ("page", "first", "anchor", "parts")})
 
     packed = texts.mapInPandas(pack, "bucket long, packed binary")
@@ -279,7 +278,7 @@ def _in_shards(groups: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         both = pd.concat([rows.loc[settled, ["doc_id", "begin", "end"]], spans])
         if len(open_rows):
             spans, windows = shared_windows(open_rows)
-            both = pd.concat([both, spans, windows.assign(end=windows["begin"] + LENGTH)])
+            both = pd.concat([both, spans, windows.astype("Int64").assign(end=windows["begin"] + LENGTH)])
         for name in ("anchor", "window"):
             both[name] = (both[name] if name in both else pd.Series(pd.NA, index=both.index)).astype("Int64")
         return both[["doc_id", "begin", "end", "anchor", "window"]]
