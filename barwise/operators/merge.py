@@ -7,6 +7,8 @@ into a broadcast join when adaptive execution finds the batch small.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,10 +47,10 @@ def upsert_rows(stored: DataFrame, batch: DataFrame, value_columns: list[str], s
     )
 
 
-def quantize_raw(batch: DataFrame) -> DataFrame:
-    """Batch bars typed as the raw table stores them; raises on a value that does not fit."""
+def quantize_raw(batch: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Batch bars typed as the raw table stores them, after the columns ``keep``; raises on a value that does not fit."""
     prices = [quantize(F.col(c), p, c).alias(c) for c, p in RAW_PRICE_COLUMNS.items()]
-    return batch.select(*KEY, *prices, quantize_volume(F.col("volume")).alias("volume"))
+    return batch.select(*KEY, *keep, *prices, quantize_volume(F.col("volume")).alias("volume"))
 
 
 def quantize_mart(rows: DataFrame) -> DataFrame:

@@ -137,6 +137,14 @@ def constraint_report(bars: DataFrame, max_ticker_chars: int = 20, extra: list |
     )
 
 
+def fits_storage(max_ticker_chars: int = 20) -> Column:
+    """Whether the values of a bar fit the raw table's types."""
+    fits = (F.char_length("ticker") <= max_ticker_chars) & ~F.coalesce(long_overflows(F.col("volume")), F.lit(False))
+    for c, precision in RAW_PRICE_COLUMNS.items():
+        fits = fits & ~F.coalesce(decimal_overflows(F.col(c), precision), F.lit(False))
+    return fits
+
+
 def overflow_report(bars: DataFrame) -> DataFrame:
     """One row: bars whose prices or volume would not fit the stored types; ok when none."""
     price_bad = F.lit(False)

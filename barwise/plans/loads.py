@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from barwise.functions.storage import MART_VALUE_COLUMNS, ntz_literal
 from barwise.operators import deliveries as D
+from barwise.operators.gaps import backfill_ranges
 from barwise.operators.indicators import indicators as compute_indicators
 from barwise.operators.merge import BAR_VALUES, KEY, merge_by_key as merge_rows, quantize_mart, quantize_raw
 from barwise.plans import jobs
@@ -23,6 +24,7 @@ from barwise.plans.history import INDICATORS_SQL
 from barwise.plans.landing import LANDED_BARS_SQL
 from barwise.session import materialize, scratch_root
 from barwise.sources import landed as L
+from barwise.sources import published
 from barwise.sources.json_records import metric_records, write_records
 from barwise.sources.warehouse import METRICS, PRICES, Warehouse, seeded_warehouse
 from barwise.tables import SourceTables
@@ -49,15 +51,37 @@ def january_batch(t: SourceTables) -> DataFrame:
 
 
 def init_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ensure both tables exist (twice, to show it is safe to repeat) and describe their columns."""
+    """Create the catalog tables where they are absent, fill them, and describe the columns they hold."""
+    _publish(spark, data_dir)
+    published.create_tables(spark, scratch_root(spark))
+    return published.describe_tables(spark)
+
+
+def _publish(spark: SparkSession, data_dir: str) -> None:
+    t = SourceTables(spark, data_dir)
+    published.create_tables(spark, scratch_root(spark))
+    published.publish(t.stored_prices, t.stored_metrics)
+
+
+def publish_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish prices and metrics as named catalog tables and read both back side by side, one row per key."""
+    _publish(spark, data_dir)
+    return spark.sql(side_by_side_sql(published.catalog_name(PRICES), published.catalog_name(METRICS)))
+
+
+def plan_backfills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trading days still without bars after all runs, as date ranges to request per universe."""
+    t = SourceTables(spark, data_dir)
+    bars, _ = jobs.restate_history(t, _warehouse(spark, t), JOB_RUN_TS)
+    return backfill_ranges(bars, t.listings, t.trading_calendar)
+
+
+def salvage_failed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sound bars that came only in refused batches, added to the raw table after all runs are replayed."""
     t = SourceTables(spark, data_dir)
     wh = _warehouse(spark, t)
-    before = wh.read(PRICES.name).count(), wh.read(METRICS.name).count()
-    wh.init()
-    after = wh.read(PRICES.name).count(), wh.read(METRICS.name).count()
-    if before != after:
-        raise RuntimeError(f"init changed existing tables: {before} -> {after}")
-    return wh.describe()
+    jobs.restate_history(t, wh, JOB_RUN_TS)
+    return jobs.salvage_failed_batches(t, wh, JOB_RUN_TS, f"{scratch_root(spark)}/refused")
 
 
 def merge_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,8 +203,17 @@ def restate_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.select(*KEY, *BAR_VALUES)
 
 
+def side_by_side_sql(prices: str, metrics: str) -> str:
+    """Prices and metrics of each key found in either table, in SQL that Spark and DuckDB both read."""
+    return f"""SELECT date, ticker, p.open, p.high, p.low, p.close, p.adj_close, p.volume,
+  m.close AS metric_close, m.ma7, m.ma30, m.rsi14, m.daily_return, m.volatility
+FROM {prices} p FULL JOIN {metrics} m USING (date, ticker)"""
+
+
 # --- reference SQL -------------------------------------------------------------------------
 
+PUBLISH_WAREHOUSE_SQL = side_by_side_sql("stored_prices", "stored_metrics")
+
 MERGE_BY_KEY_SQL = f"""WITH latest AS (
   SELECT * FROM ({LANDED_BARS_SQL}) WHERE date IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY date, ticker ORDER BY delivered_at DESC, file_id DESC, line_no DESC,
@@ -253,3 +286,32 @@ UNION ALL SELECT date, ticker,
   CAST(CAST(open AS DECIMAL(38,10)) AS DECIMAL(12,4)), CAST(CAST(high AS DECIMAL(38,10)) AS DECIMAL(12,4)),
   CAST(CAST(low AS DECIMAL(38,10)) AS DECIMAL(12,4)), CAST(CAST(close AS DECIMAL(38,10)) AS DECIMAL(12,4)),
   CAST(CAST(adj_close AS DECIMAL(38,10)) AS DECIMAL(12,4)), CAST(round(volume) AS BIGINT) FROM win"""
+
+PLAN_BACKFILLS_SQL = f"""WITH bars AS (SELECT date, ticker FROM ({RESTATE_HISTORY_SQL}) WHERE close IS NOT NULL),
+span AS (SELECT universe, min(date) AS lo, max(date) AS hi FROM bars JOIN listings USING (ticker) WHERE universe IS NOT NULL GROUP BY universe),
+due AS (SELECT l.universe, l.ticker, c.cal_date AS day FROM listings l JOIN span s USING (universe)
+  JOIN (SELECT DISTINCT exchange_code, cal_date FROM trading_calendar WHERE is_open) c USING (exchange_code)
+  WHERE c.cal_date BETWEEN s.lo AND s.hi AND c.cal_date >= l.listed_on AND (l.delisted_on IS NULL OR c.cal_date <= l.delisted_on)),
+days AS (SELECT d.universe, d.day, count(*) FILTER (WHERE b.ticker IS NULL) AS missing
+  FROM due d LEFT JOIN bars b ON b.ticker = d.ticker AND b.date = d.day GROUP BY d.universe, d.day),
+runs AS (SELECT *, row_number() OVER (PARTITION BY universe ORDER BY day)
+    - row_number() OVER (PARTITION BY universe, missing > 0 ORDER BY day) AS run FROM days)
+SELECT universe, min(day) AS range_start, CAST(max(day) + 1 AS DATE) AS range_end, sum(missing)::BIGINT AS missing_bars
+FROM runs WHERE missing > 0 GROUP BY universe, run"""
+
+_TYPED = ", ".join(
+    f"TRY_CAST(TRY_CAST({c} AS DECIMAL(38,10)) AS DECIMAL(12,4)) AS q_{c}" for c in BAR_VALUES if c != "volume"
+) + ", TRY_CAST(round(volume) AS BIGINT) AS q_volume"
+_FITS = " AND ".join(f"({c} IS NULL OR q_{c} IS NOT NULL)" for c in BAR_VALUES)
+
+SALVAGE_FAILED_BATCHES_SQL = f"""WITH att AS ({_LAST_WITH_FILES}),
+ok AS (SELECT run_id FROM ({ATTEMPT_STATS_SQL}) WHERE rows > 0 AND null_date = 0 AND null_ticker = 0 AND null_close = 0
+       AND duplicate_keys = 0 AND negative_close = 0 AND negative_volume = 0),
+sound AS (SELECT *, {_TYPED} FROM ({LANDED_BARS_SQL})
+  WHERE run_id IN (SELECT run_id FROM att) AND run_id NOT IN (SELECT run_id FROM ok)
+    AND date IS NOT NULL AND ticker IS NOT NULL AND close >= 0 AND (volume IS NULL OR volume >= 0) AND length(ticker) <= 20)
+SELECT date, ticker, {", ".join(f"q_{c} AS {c}" for c in BAR_VALUES)}, run_id
+FROM sound s WHERE {_FITS}
+  AND NOT EXISTS (SELECT 1 FROM ({RESTATE_HISTORY_SQL}) r WHERE r.date = s.date AND r.ticker = s.ticker)
+QUALIFY row_number() OVER (PARTITION BY date, ticker ORDER BY delivered_at DESC, file_id DESC, line_no DESC,
+  {", ".join(f"q_{c} DESC NULLS LAST" for c in BAR_VALUES)}) = 1"""

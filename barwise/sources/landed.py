@@ -144,11 +144,10 @@ def tag_ticker(files: DataFrame, rows: DataFrame) -> DataFrame:
 def cell_texts(files: DataFrame, rows: DataFrame, fields: list[str]) -> DataFrame:
     """Every non-NULL cell text under one of ``fields``, with the field name, from any landed file."""
     layouts = file_layouts(files).select("file_id", "names")
-    exploded = rows.select("file_id", F.posexplode("cells").alias("pos", "text")).where(F.col("text").isNotNull())
-    with_name = exploded.join(layouts, "file_id").select(
-        F.get(F.col("names"), F.col("pos")).alias("field"), "text"
-    )
-    return with_name.where(F.col("field").isin(fields))
+    lines = rows.select("file_id", "cells").join(layouts, "file_id")
+    cells = F.transform("cells", lambda text, i: F.struct(F.get(F.col("names"), i).alias("field"), text.alias("text")))
+    wanted = F.filter(cells, lambda cell: cell["field"].isin(fields) & cell["text"].isNotNull())
+    return lines.select(F.inline(wanted))
 
 
 def source_coverage(files: DataFrame, rows: DataFrame) -> DataFrame:
@@ -168,8 +167,8 @@ def source_coverage(files: DataFrame, rows: DataFrame) -> DataFrame:
 
 def non_finite_counts(files: DataFrame, rows: DataFrame) -> DataFrame:
     """Per numeric bar column: cells parsed as NaN or infinite, and NULLs left after cleaning."""
-    joined = _ok_lines(files, rows)
-    parsed = {f: parse_number(_cell(f"pos_{f}")) for f in NUMERIC_FIELDS}
+    joined = _ok_lines(files, rows).select("pos_adj_close", *[parse_number(_cell(f"pos_{f}")).alias(f) for f in NUMERIC_FIELDS])
+    parsed = {f: F.col(f) for f in NUMERIC_FIELDS}
     parsed["adj_close"] = F.when(F.col("pos_adj_close") == 0, parsed["close"]).otherwise(parsed["adj_close"])
     aggs = []
     for f in NUMERIC_FIELDS:

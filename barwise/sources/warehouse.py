@@ -100,24 +100,6 @@ class Warehouse:
     def _file_schema(self, spec: TableSpec) -> T.StructType:
         return T.StructType([*spec.schema.fields, T.StructField(MONTH, T.StringType())])
 
-    def init(self) -> None:
-        """Create each table folder if it is absent; an existing table is left untouched."""
-        for spec in TABLES.values():
-            empty = self.spark.createDataFrame([], self._file_schema(spec))
-            empty.write.mode("ignore").partitionBy(MONTH).parquet(self.path(spec.name))
-            self._check_schema(spec)
-
-    def _check_schema(self, spec: TableSpec) -> None:
-        """Refuse to work on an existing table whose stored types differ from the declared ones."""
-        try:
-            found = self.spark.read.option("basePath", self.path(spec.name)).parquet(self.path(spec.name)).schema
-        except Exception:  # a freshly created, empty table has no data file to read a schema from
-            return
-        have = {f.name: f.dataType for f in found.fields}
-        for field in spec.schema.fields:
-            if field.name in have and have[field.name] != field.dataType:
-                raise ValueError(f"{spec.name}.{field.name} is stored as {have[field.name]}, expected {field.dataType}")
-
     def read(self, table: str) -> DataFrame:
         """The table's rows (without the partition column)."""
         spec = TABLES[table]
@@ -162,16 +144,6 @@ class Warehouse:
         replace_partitions(merged.select(*columns, MONTH), self.path(table), MONTH)
         return merged
 
-    def describe(self) -> DataFrame:
-        """One row per declared column of both tables: name, position, SQL type, nullability."""
-        rows = [
-            (spec.name, pos, name, sql_type, nullable)
-            for spec in TABLES.values()
-            for pos, (name, sql_type, nullable) in enumerate(spec.ddl, start=1)
-        ]
-        schema = "table_name string, position int, column_name string, data_type string, nullable boolean"
-        return self.spark.createDataFrame(rows, schema)
-
 
 def seeded_warehouse(spark: SparkSession, root: str, stored_prices: DataFrame, stored_metrics: DataFrame) -> Warehouse:
     """A warehouse at ``root`` holding the given snapshots of both tables (each load creates its table)."""
