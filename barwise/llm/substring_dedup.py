@@ -35,6 +35,13 @@ _MERGE = 1 << 21
 _EMIT = 1 << 18
 #: What a row weighs in a shard besides its bytes.
 _ROW = 8
+#: A span is sent as one number, where it begins times this plus its length, which is always under twice LENGTH.
+_SPAN = 1 << 7
+
+
+def _bounds(spans: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where packed spans begin and end."""
+    return spans // _SPAN, spans // _SPAN + spans % _SPAN
 
 
 def stretches(texts: list[bytes], length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -157,7 +164,7 @@ def _repeats(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _candidates(texts: DataFrame, keep: np.ndarray) -> DataFrame:
-    """The stretches whose anchor passes the filter: ``anchor``, ``doc_id``, ``begin``, ``end`` and ``bytes``.
+    """The stretches whose anchor passes the filter: ``anchor``, ``doc_id``, packed ``span`` and ``bytes``.
 
     Where a task sees that a smaller document has the same stretch, its bytes are settled and stay behind: they are
     empty, so much-repeated passages cost little to send.
@@ -179,7 +186,9 @@ def _candidates(texts: DataFrame, keep: np.ndarray) -> DataFrame:
             anchors, own, begins, ends = anchors[passed], own[passed], begins[passed], ends[passed]
             data = [own_texts[k][i:j] for k, i, j in zip(own.tolist(), begins.tolist(), ends.tolist())]
             parts.append(
-                pd.DataFrame({"anchor": anchors.view(np.int64), "doc_id": ids[own], "begin": begins, "end": ends, "bytes": data})
+                pd.DataFrame({
+                    "anchor": anchors.view(np.int64), "doc_id": ids[own], "span": begins * _SPAN + ends - begins, "bytes": data,
+                })
             )
             held += len(data)
             if held > _EMIT:
@@ -188,7 +197,7 @@ def _candidates(texts: DataFrame, keep: np.ndarray) -> DataFrame:
         if parts:
             yield unsettled(parts)
 
-    return texts.mapInPandas(emit, "anchor long, doc_id long, begin long, end long, bytes binary")
+    return texts.mapInPandas(emit, "anchor long, doc_id long, span long, bytes binary")
 
 
 def _filter_pieces(anchors: np.ndarray) -> pd.DataFrame:
@@ -281,11 +290,14 @@ def _in_shards(groups: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             both = pd.concat([both, spans, windows.astype("Int64").assign(end=windows["begin"] + LENGTH)])
         for name in ("anchor", "window"):
             both[name] = (both[name] if name in both else pd.Series(pd.NA, index=both.index)).astype("Int64")
-        return both[["doc_id", "begin", "end", "anchor", "window"]]
+        both["span"] = both["begin"] * _SPAN + both["end"] - both["begin"]
+        return both[["doc_id", "span", "anchor", "window"]]
 
     held = None
     for rows in groups:
         rows["size"] = np.fromiter(map(len, rows["bytes"]), dtype=np.int64, count=len(rows))
+        rows["begin"], rows["end"] = _bounds(rows["span"].to_numpy(np.int64))
+        rows["divided"] = rows["part"] >= 0
         held = rows if held is None else pd.concat([held, rows], ignore_index=True)
         while len(held) and (held["size"] + _ROW).sum() > SHARD_BYTES:
             anchor, part = held["anchor"].to_numpy(), held["part"].to_numpy()
@@ -301,24 +313,21 @@ def _in_shards(groups: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
-    """Spans ``doc_id``, ``begin``, ``end`` of bytes under windows that a document with a smaller ``doc_id`` has."""
+    """Packed spans ``doc_id``, ``span`` of bytes under windows that a document with a smaller ``doc_id`` has."""
     texts = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
     several = stored(shared_anchors(texts))
     divided = stored(several.where("anchor is not null").select("anchor", "parts"))
     dealt = (
         _candidates(texts, _filter_of(several.where("page is not null")))
         .join(divided, "anchor", "left")
-        .withColumns({
-            "part": F.pmod(F.xxhash64("doc_id", "begin"), F.coalesce("parts", F.lit(1))),
-            "divided": F.col("parts").isNotNull(),
-        })
+        .withColumn("part", F.coalesce(F.pmod(F.xxhash64("doc_id", "span"), "parts"), F.lit(-1)))
         .drop("parts").repartition("anchor", "part").sortWithinPartitions("anchor", "part")
     )
-    searched = stored(dealt.mapInPandas(_in_shards, "doc_id long, begin long, end long, anchor long, window long"))
+    searched = stored(dealt.mapInPandas(_in_shards, "doc_id long, span long, anchor long, window long"))
     windows = searched.where("window is not null")
     first = windows.groupBy("anchor", "window").agg(F.min("doc_id").alias("first"))
-    across = windows.join(first, ["anchor", "window"]).where("doc_id > first").select("doc_id", "begin", "end")
-    return searched.where("window is null").select("doc_id", "begin", "end").union(across)
+    across = windows.join(first, ["anchor", "window"]).where("doc_id > first").select("doc_id", "span")
+    return searched.where("window is null").select("doc_id", "span").union(across)
 
 
 def dedup_substrings(docs: DataFrame) -> DataFrame:
@@ -328,15 +337,16 @@ def dedup_substrings(docs: DataFrame) -> DataFrame:
     judged on the input and never cross documents. Texts are UTF-8 bytes; what remains may cut a character. Empty
     and NULL texts, texts under 50 bytes and rows without ``doc_id`` stay whole. Repeated rows are treated alike.
     """
-    spans = repeated_spans(docs).groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("begin", "end"))).alias("_spans"))
+    spans = repeated_spans(docs).groupBy("doc_id").agg(F.sort_array(F.collect_list("span")).alias("_spans"))
     joined = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("_text")).join(spans, "doc_id", "left")
 
     @F.pandas_udf("kept binary, n_removed long, n_spans long")
-    def cut(texts: pd.Series, begins: pd.Series, ends: pd.Series) -> pd.DataFrame:
+    def cut(texts: pd.Series, found: pd.Series) -> pd.DataFrame:
         rows = []
-        for text, begin, end in zip(texts, begins, ends):
+        for text, spans in zip(texts, found):
             data, removed, runs = text.encode(), 0, 0
-            if begin is not None:
+            if spans is not None:
+                begin, end = _bounds(spans)
                 reach = np.maximum.accumulate(end)
                 heads = np.flatnonzero(np.append(True, begin[1:] > reach[:-1]))
                 tails = reach[np.append(heads[1:] - 1, len(reach) - 1)]
@@ -346,5 +356,5 @@ def dedup_substrings(docs: DataFrame) -> DataFrame:
             rows.append((data, removed, runs))
         return pd.DataFrame(rows, columns=["kept", "n_removed", "n_spans"])
 
-    done = joined.withColumn("_cut", cut("_text", "_spans.begin", "_spans.end"))
+    done = joined.withColumn("_cut", cut("_text", "_spans"))
     return done.select("doc_id", F.octet_length("_text").cast("long").alias("n_bytes"), "_cut.*")
