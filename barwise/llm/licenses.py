@@ -14,17 +14,17 @@ from pyspark.sql import functions as F
 
 from barwise.llm.text import ascii_lower, let
 
-#: Sentences that licence texts and notices consist of, by identifier.
+#: Sentences that licence texts and notices consist of, by identifier. Those of the GNU header begin after the name of
+#: the program, which differs.
 SENTENCES = {
     "apache-notice": "Licensed under the Apache License, Version 2.0.",
     "apache-header": 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
-    "apache-copy": "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0.",
     "mit-notice": "Released under the MIT License.",
     "mit-grant": 'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:',
     "mit-condition": "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.",
     "gpl3-notice": "This work is licensed under the GNU General Public License, version 3.",
-    "gpl-freedom": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
-    "gpl-warranty": "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.",
+    "gpl3-terms": "You can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "gpl-warranty": "Without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.",
     "cc-by-nc-notice": "Licensed under CC BY-NC 4.0.",
     "cc-by-notice": "Licensed under CC BY 4.0.",
     "bsd-grant": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
@@ -45,11 +45,11 @@ class LicenseRule:
 
 RULES = (
     LicenseRule("Apache-2.0", ("apache-notice",)),
-    LicenseRule("Apache-2.0", ("apache-header", "apache-copy")),
+    LicenseRule("Apache-2.0", ("apache-header",)),
     LicenseRule("MIT", ("mit-notice",)),
     LicenseRule("MIT", ("mit-grant", "mit-condition")),
     LicenseRule("GPL-3.0", ("gpl3-notice",)),
-    LicenseRule("GPL-3.0", ("gpl-freedom", "gpl-warranty")),
+    LicenseRule("GPL-3.0", ("gpl3-terms", "gpl-warranty")),
     LicenseRule("CC-BY-NC-4.0", ("cc-by-nc-notice",)),
     LicenseRule("CC-BY-4.0", ("cc-by-notice",)),
     LicenseRule("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-name")),
@@ -64,14 +64,18 @@ def normalised(sentence: str) -> str:
     return " ".join(re.findall("[a-z0-9]+", sentence.lower()))
 
 
+def parts(name: str) -> dict[str, str]:
+    """The pieces into which a text that holds sentence ``name`` is cut, each with its own identifier."""
+    cut = [piece for piece in map(normalised, re.split(_END, SENTENCES[name].lower())) if piece]
+    return {piece: name if len(cut) == 1 else f"{name}-{k}" for k, piece in enumerate(cut, 1)}
+
+
 def sentence_ids(text: Column) -> Column:
     """The identifiers of the known licence sentences of a text, in order.
 
     A sentence also counts when unpunctuated text precedes it on earlier lines: each line start opens a sentence.
     """
-    known = {}
-    for name, sentence in SENTENCES.items():
-        known.setdefault(normalised(sentence), name)
+    known = {piece: own for name in SENTENCES for piece, own in parts(name).items()}
     names = F.create_map(*[F.lit(x) for pair in known.items() for x in pair])
     marked = F.regexp_replace(ascii_lower(F.coalesce(text, F.lit(""))), _END, "\u0001")
     plain = F.regexp_replace(F.regexp_replace(marked, r"\n", " \u0002 "), "[^a-z0-9\u0001\u0002]+", " ")
@@ -102,9 +106,11 @@ def scan_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
     """
     found = docs.select("doc_id", sentence_ids(F.col(text)).alias("sentences"))
     sequence = F.concat(F.lit(" "), F.array_join("sentences", "  "), F.lit(" "))
-    named = [
-        F.when(sequence.rlike(f"(?: [a-z0-9-]+ ){{0,{rule.gap}}}".join(f" {s} " for s in rule.sentences)), rule.license)
-        for rule in RULES
-    ]
+
+    def follows(rule: LicenseRule) -> Column:
+        pieces = [own for name in rule.sentences for own in parts(name).values()]
+        return sequence.rlike(f"(?: [a-z0-9-]+ ){{0,{rule.gap}}}".join(f" {own} " for own in pieces))
+
+    named = [F.when(follows(rule), rule.license) for rule in RULES]
     licenses = F.when(F.size("sentences") > 0, F.array_distinct(F.array_compact(F.array(*named))))
     return found.select("doc_id", F.coalesce(licenses, F.array().cast("array<string>")).alias("licenses"), "sentences")

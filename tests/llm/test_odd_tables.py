@@ -98,6 +98,46 @@ def test_licence_rules_need_their_order(spark):
     assert found == {0: ["MIT"], 1: [], 2: ["MIT"], 3: ["MIT"]}
 
 
+APACHE_HEADER = """Copyright 2020 The Authors
+
+Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+See the License for the specific language governing permissions and
+limitations under the License."""
+GPL_HEADER = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU General Public License for more details."""
+
+
+def licenses_of(spark, texts) -> list[list[str]]:
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r.licenses for r in licenses.scan_licenses(docs).orderBy("doc_id").collect()]
+
+
+@pytest.mark.parametrize("header, name", [(APACHE_HEADER, "Apache-2.0"), (GPL_HEADER, "GPL-3.0")])
+def test_standard_file_headers(spark, header, name):
+    forms = [
+        header,
+        "\n\n".join(" ".join(paragraph.split()) for paragraph in header.split("\n\n")),
+        "/*\n" + "".join(f" * {line}\n" for line in header.split("\n")) + " */\nint main() {}",
+        "".join(f"# {line}\r\n" for line in header.split("\n")) + "import os",
+    ]
+    assert licenses_of(spark, forms) == [[name]] * len(forms)
+
+
 def test_trigram_queries():
     assert secrets.trigram_query("[0-9a-f]{16,}") == []
     assert secrets.trigram_query("AKIA[A-Z0-9]+") == [frozenset({frozenset({"aki", "kia"})})]
