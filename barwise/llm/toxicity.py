@@ -134,13 +134,10 @@ def signals(text: Column, stems: frozenset[str] = frozenset(), terms: Sequence[s
 
     @F.pandas_udf("direct int, misspelt int, quoted int, learned int")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        lexicon, clean, hits = FuzzyLexicon(terms), set(), {}
+        # A token can hold several words, since only ASCII splits it: a curly quote or a dash stays in it.
+        lexicon, clean, telling, hits = FuzzyLexicon(terms), set(), set(), {}
 
-        def kind(token: bytes) -> int | None:
-            kinds = [kind_of_word(word) for word in _TERM.findall(token.decode())]
-            return min((k for k in kinds if k is not None), default=None)
-
-        def kind_of_word(word: str) -> int | None:
+        def kind(word: str) -> int | None:
             edits = lexicon.edits(word)
             if edits is not None:
                 return int(edits > 0)
@@ -151,19 +148,15 @@ def signals(text: Column, stems: frozenset[str] = frozenset(), terms: Sequence[s
             for row, text in enumerate(texts):
                 text = (text or "").lower()
                 seen = set(text.encode().translate(_SPLIT).split())
-                for word in seen - clean:
-                    if word not in hits:
-                        found = kind(word)
-                        if found is None:
-                            clean.add(word)
-                        else:
-                            hits[word] = found
-                if not hits.keys().isdisjoint(seen):
+                for token in seen - clean:
+                    if token not in telling:
+                        found = {word: k for word in _TERM.findall(token.decode()) if (k := kind(word)) is not None}
+                        hits.update(found)
+                        (telling if found else clean).add(token)
+                if not telling.isdisjoint(seen):
                     words = list(_TERM.finditer(text))
                     for at, word in enumerate(words):
-                        found = hits.get(word[0].encode())
-                        if found is None and not word[0].isascii():
-                            found = kind_of_word(word[0])
+                        found = hits.get(word[0])
                         if found is not None:
                             out[row, 2 if context(words, text, at, window) else found] += 1
                 if len(clean) > _MEMO:

@@ -74,6 +74,13 @@ def test_toxic_terms_direct_misspelt_and_quoted(spark):
     assert 7 not in ids(toxicity.drop_toxic(docs, toxicity.ToxicityModel()))
 
 
+@pytest.mark.parametrize("text", ["you “idiot”", "you idiot—go", "you idiot…", "quel\u00a0idiot\u202f!", "you ’idiiot’—really"])
+def test_toxic_terms_next_to_other_punctuation(spark, text):
+    """Made-up insults, each the only row, so that no other row can have shown the bare word before."""
+    found = spark.createDataFrame([(text,)], "text string").select(toxicity.signals(F.col("text")).alias("s")).first().s
+    assert sum(found) == 1
+
+
 def test_leaks_with_edits(spark):
     edited = ITEM.replace("brown", "brwn").replace("wizards", "Wizzards").replace(" ", "  ")
     docs = documents(spark).where("doc_id < 7").unionByName(
