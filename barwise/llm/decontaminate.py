@@ -1,8 +1,9 @@
 """Search for benchmark passages in documents, a few character edits included.
 
-Each benchmark item is cut into overlapping passages. By the q-gram lemma, a copy with at most k edits still shares
-``len - q + 1 - k * q`` of the passage's q-grams, all near one diagonal of the alignment. So shared q-grams are
-counted in overlapping diagonal bands, regions that reach the bound are kept, and a banded alignment confirms them.
+Every stretch of 80 characters of a benchmark item is a passage. By the q-gram lemma, a copy with at most k edits still
+shares ``len - q + 1 - k * q`` of the passage's q-grams, all near one diagonal of the alignment. So shared q-grams are
+counted in overlapping diagonal bands, regions that reach the bound are kept, and a banded alignment confirms them, for
+many neighbouring passages at once.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 
 Q = 8
 PASSAGE = 80
+#: Neighbouring passages that are aligned together.
+GROUP = PASSAGE // 2
 SHORTEST = 24
 #: One edit is allowed for this many characters. A true copy then shares over a third of a passage's q-grams.
 CHARS_PER_EDIT = 16
@@ -30,15 +33,19 @@ def folded(text: str | None) -> bytes:
     return b" ".join((text or "").lower().encode().split())
 
 
-def banded_edits(passage: np.ndarray, region: np.ndarray) -> int:
-    """Fewest edits that turn ``passage`` into a part of ``region``, on the diagonals that the region leaves."""
-    width = len(region) - len(passage) + 1
-    steps, row = np.arange(width), np.zeros(width, dtype=np.int64)
-    for i, char in enumerate(passage):
-        best = row + (region[i : i + width] != char)
-        best[:-1] = np.minimum(best[:-1], row[1:] + 1)
-        row = np.minimum.accumulate(best - steps) + steps
-    return int(row.min())
+def banded_edits(stretch: np.ndarray, size: int, region: np.ndarray) -> np.ndarray:
+    """For each passage of ``size`` characters of ``stretch``: the fewest edits that turn it into a part of ``region``.
+
+    Each is aligned on the diagonals that the region leaves, which is as much longer than the stretch as they are many.
+    """
+    count, width = len(stretch) - size + 1, len(region) - len(stretch) + 1
+    beside = np.lib.stride_tricks.sliding_window_view(region, width)
+    steps, row = np.arange(width, dtype=np.int16), np.zeros((count, width), dtype=np.int16)
+    for i in range(size):
+        best = row + (beside[i : i + count] != stretch[i : i + count, None])
+        best[:, :-1] = np.minimum(best[:, :-1], row[:, 1:] + 1)
+        row = np.minimum.accumulate(best - steps, axis=1) + steps
+    return row.min(axis=1)
 
 
 class PassageIndex:
@@ -48,18 +55,19 @@ class PassageIndex:
         self.ids, self.passages, self.shared = [], [], PASSAGE
         texts, at = [], 0
         for item_id, text in items:
-            last = max(0, len(text) - PASSAGE)
-            for start in sorted({*range(0, last, PASSAGE // 2), last}):
-                size = min(PASSAGE, len(text))
-                edits = size // CHARS_PER_EDIT
-                self.shared = min(self.shared, size - Q + 1 - edits * Q)
+            size = min(PASSAGE, len(text))
+            edits = size // CHARS_PER_EDIT
+            self.shared = min(self.shared, size - Q + 1 - edits * Q)
+            for start in range(0, len(text) - size + 1, GROUP):
+                # Groups overlap, so that the best of the first few passages that fit is always in one group.
+                end = min(len(text), start + GROUP + edits + size - 1)
                 self.ids.append(item_id)
-                self.passages.append((at + start, size, edits))
+                self.passages.append((at + start, at + end, size, edits))
             texts.append(text)
             at += len(text) + 1
         self.text = np.frombuffer(b"\n".join(texts) + b"\n" * Q, dtype=np.uint8)
         self.begins = np.array([p[0] for p in self.passages], dtype=np.int64)
-        self.edits = max((p[2] for p in self.passages), default=0)
+        self.edits = max((p[3] for p in self.passages), default=0)
         grams = self._grams(self.text)
         self.order = np.argsort(grams, kind="stable")
         self.sorted = grams[self.order]
@@ -116,26 +124,33 @@ class PassageIndex:
             begin, end = int(starts[doc]), int(starts[doc] + sizes[doc] - 1)
             last = int(np.searchsorted(self.begins, own, side="right"))
             for number in range(max(0, last - 3), last):
-                first, size, edits = self.passages[number]
-                if own >= first + size or (doc, self.ids[number]) in found:
+                first, stop, size, edits = self.passages[number]
+                if own >= stop or (doc, self.ids[number]) in found:
                     continue
                 diagonal = int(where - own) // max(1, edits)
                 if (number, diagonal) in tried:
                     continue
                 tried.add((number, diagonal))
                 left = diagonal * max(1, edits) + first - 2 * edits
-                right = left + size + 5 * edits + 1
+                right = left + stop - first + 5 * edits + 1
                 region = np.zeros(right - left, dtype=np.uint8)
                 a, b = max(left, begin), min(right, end)
                 if a < b:
                     region[a - left : b - left] = joined[a:b]
-                passage = self.text[first : first + size]
-                exact = region.tobytes().find(passage.tobytes())
-                count = 0 if exact >= 0 else banded_edits(passage, region)
-                if count <= edits:
-                    found.add((doc, self.ids[number]))
-                    at = max(a, left + exact) if exact >= 0 else max(a, int(where - own) + first)
-                    yield doc, self.ids[number], texts[doc].count(b" ", 0, at - begin), count
+                stretch = self.text[first:stop]
+                exact = region.tobytes().find(stretch[:size].tobytes())
+                if exact >= 0:
+                    at, count = left + exact, 0
+                else:
+                    counts = banded_edits(stretch, size, region)
+                    fits = np.flatnonzero(counts <= edits)
+                    if not len(fits):
+                        continue
+                    # A passage that begins shortly before the copy fits as well, with more edits.
+                    best = int(fits[0] + counts[fits[0] : fits[0] + edits + 1].argmin())
+                    at, count = int(where - own) + first + best, int(counts[best])
+                found.add((doc, self.ids[number]))
+                yield doc, self.ids[number], texts[doc].count(b" ", 0, max(a, at) - begin), count
 
 
 def passage_indexes(items: Sequence[tuple[int, str]]) -> list[PassageIndex]:
@@ -160,7 +175,7 @@ def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per document and benchmark item it contains: ``doc_id``, ``item_id``, ``first_word`` and ``edits``.
 
-    An item counts as contained when a passage of 80 characters, or a shorter item whole, occurs with at most
+    An item counts as contained when any 80 characters of it in a row, or a shorter item whole, occur with at most
     one edit per 16 characters, ignoring case and spacing. Items under 24 characters identify nothing and are
     not searched for. Rows that repeat give repeated results; rows without ``doc_id`` are reported without it. The
     benchmark is read in blocks of bounded size, each searched for in all documents.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -90,6 +92,17 @@ def test_leaks_with_edits(spark):
     assert {r.doc_id: r.edits for r in found} == {6: 0, 20: 2}
 
 
+def test_leaks_from_any_place_of_an_item():
+    letters = random.Random(5)
+    item = "".join(letters.choice("abcdefghijklmnopqrstuvwxyz ") for _ in range(233)).replace("  ", " x").strip()
+    [index] = decontaminate.passage_indexes([(7, item)])
+    for start in range(len(item) - 79):
+        copy = item[start : start + 80]
+        edited = copy[:20] + "#" + copy[21:40] + copy[41:60] + "##" + copy[60:]
+        texts = [f"qq {part} zz".encode() for part in (copy, edited, copy[:60])]
+        assert [(doc, item_id) for doc, item_id, *_ in index.search(texts)] == [(0, 7), (1, 7)], start
+
+
 def test_repeated_lines(spark):
     out = {r.doc_id: r for r in line_dedup.dedup_lines(documents(spark)).collect()}
     assert out[1].text == LINES and out[None].text == LINES and out[3].text is None
