@@ -75,40 +75,57 @@ def document_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     }).withColumns({name: F.col(f"_words.{name}") for name in ("n_words", "word_chars", "n_repeat_words")}).drop("_words")
 
 
+def line_key(line: Column, host: str) -> Column:
+    """Equal for lines of one host that differ only in case or outer blanks."""
+    return F.xxhash64(host, F.trim(ascii_lower(line)))
+
+
 def boilerplate(docs: DataFrame, host: str, text: str = "text", most: int = DOCUMENTS_PER_LINE) -> DataFrame:
-    """Per document with lines that more than ``most`` documents of its host contain: their characters, ``shared``.
+    """Per host, as ``_host_key``: the keys of the lines that more than ``most`` of its documents contain, ``_keys``.
+
+    Rows without a host form one host of their own.
+    """
+    distinct = F.array_distinct(F.transform(worded_lines(F.col(text)), lambda line: line_key(line, host)))
+    keys = docs.select(F.xxhash64(host).alias("_host_key"), F.explode(distinct).alias("key"))
+    frequent = keys.groupBy("_host_key", "key").count().where(F.col("count") > most)
+    return frequent.groupBy("_host_key").agg(F.collect_set("key").alias("_keys"))
+
+
+def cut_boilerplate(docs: DataFrame, host: str, text: str = "text", most: int = DOCUMENTS_PER_LINE) -> DataFrame:
+    """Add ``left``, the text without boilerplate lines, and ``shared``, how many characters these lines have.
 
-    Lines are compared in lower case without outer blanks. Rows without a host form one host of their own.
+    The lines are looked up by host, a table small enough to be sent to the texts, which then needn't be moved.
     """
+    found = stored(boilerplate(docs, host, text, most))
 
-    def key(line: Column) -> Column:
-        return F.xxhash64(host, F.trim(ascii_lower(line)))
+    def cut(lines: Column) -> Column:
+        gone = F.filter(lines, lambda x: x["gone"])
+        return F.struct(
+            F.array_join(F.transform(F.filter(lines, lambda x: ~x["gone"]), lambda x: x["line"]), "\n").alias("left"),
+            F.aggregate(gone, F.lit(0), lambda n, x: n + F.length(x["line"])).cast("long").alias("shared"),
+        )
 
-    lines = worded_lines(F.col(text))
-    keys = docs.select(F.explode(F.array_distinct(F.transform(lines, key))).alias("key"))
-    frequent = stored(keys.groupBy("key").count().where(F.col("count") > most).select("key"))
-    placed = docs.select(
-        "doc_id", F.posexplode(F.transform(lines, lambda x: F.struct(key(x).alias("key"), F.length(x).alias("chars"))))
-    ).select("doc_id", "pos", "col.key", "col.chars")
-    each = placed.join(frequent, "key").groupBy("doc_id").agg(F.collect_set(F.struct("pos", "chars")).alias("lines"))
-    return each.select("doc_id", F.aggregate("lines", F.lit(0), lambda n, x: n + x["chars"]).cast("long").alias("shared"))
+    marked = F.transform(F.split(text, "\n"), lambda line: F.struct(
+        line.alias("line"), F.array_contains("_keys", line_key(line, host)).alias("gone")))
+    whole = F.struct(F.col(text).alias("left"), F.lit(0).cast("long").alias("shared"))
+    return (
+        docs.withColumn("_host_key", F.xxhash64(host)).join(found, "_host_key", "left")
+        .withColumn("_cut", F.when(F.col("_keys").isNull() | F.col(text).isNull(), whole).otherwise(let(marked, cut)))
+        .withColumns({"left": F.col("_cut.left"), "shared": F.col("_cut.shared")})
+        .drop("_host_key", "_keys", "_cut")
+    )
 
 
 def judge_quality(docs: DataFrame, host: str = "source", text: str = "text") -> DataFrame:
-    """Per document: ``doc_id``, its statistics, ``shared``, ``base_failed`` and ``kept``.
+    """Per document: ``doc_id``, its statistics, ``shared``, ``base_failed``, ``kept`` and ``left``.
 
-    ``base_failed``: fewer than 10 words, or over a fifth of them in repeated windows. A document that passes is
-    kept if at least half of its characters lie outside boilerplate lines. Empty and NULL texts fail for want of
-    words. Rows without ``doc_id`` are judged by their own text alone. Repeated rows all stay.
+    ``base_failed``: fewer than 10 words, or over a fifth of them in repeated windows. ``left`` is the text without
+    boilerplate lines. A document that passes is kept if at least half of its characters lie outside such lines. Empty
+    and NULL texts fail for want of words. Repeated rows and rows without ``doc_id`` all stay.
     """
-    shared = stored(boilerplate(docs, host, text))
-    judged = document_statistics(
-        docs.select("doc_id", F.length(F.coalesce(F.col(text), F.lit(""))).alias("_chars"), F.col(text).alias("_text")), "_text"
-    ).drop("_text")
+    cut = cut_boilerplate(docs.select("doc_id", F.col(host).alias("_host"), F.col(text).alias("_text")), "_host", "_text")
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
-    return (
-        judged.join(shared, "doc_id", "left")
-        .withColumns({"shared": F.coalesce("shared", F.lit(0).cast("long")), "base_failed": failed})
-        .withColumn("kept", ~F.col("base_failed") & (F.col("shared") <= (1 - LEAST_LEFT) * F.col("_chars")))
-        .drop("_chars")
-    )
+    few = F.col("shared") <= (1 - LEAST_LEFT) * F.length(F.coalesce("_text", F.lit("")))
+    judged = document_statistics(cut, "_text").withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & few)
+    statistics = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return judged.select("doc_id", *statistics, "shared", "base_failed", "kept", "left")

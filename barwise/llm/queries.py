@@ -91,8 +91,9 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge every document by its words, its repeats and the lines it shares with others of its source."""
-    return quality.judge_quality(table(spark, data_dir, "documents"))
+    """Judge every document by its words and repeats, and cut lines common in its source, with a digest of what is left."""
+    judged = quality.judge_quality(table(spark, data_dir, "documents"))
+    return judged.withColumn("left_sha256", F.sha2("left", 256)).drop("left")
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -173,6 +173,16 @@ def test_boilerplate_lines_reject_a_document(spark):
     assert not kept.pop(0) and all(kept.values())
 
 
+def test_boilerplate_lines_are_cut_from_the_text(spark):
+    # Made-up pages: a footer in differing case, which another host has only once.
+    pages = [(i, f"page {i}\n\n  {'Legal NOTICE' if i % 2 else 'legal notice'} \nend {i}", "h") for i in range(101)]
+    pages += [(500, "legal notice\nown", "other"), (501, None, "h"), (7, "another text\nlegal notice", "h")]
+    docs = spark.createDataFrame(pages, "doc_id long, text string, source string")
+    found = sorted((r.doc_id, r.left) for r in quality.judge_quality(docs).where("left is not null").collect())
+    cut = [(i, f"page {i}\n\nend {i}") for i in range(101)]
+    assert found == sorted([*cut, (500, "legal notice\nown"), (7, "another text")])
+
+
 def test_packing_plan_equals_best_fit_one_by_one():
     counts = {7: 9, 5: 14, 4: 3, 3: 21, 2: 2, 1: 30, 10: 2}
     plan = packing.plan_packing(counts, capacity=10)
