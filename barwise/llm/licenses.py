@@ -27,6 +27,21 @@ SENTENCES = {
     "gpl-warranty": "Without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.",
     "cc-by-nc-notice": "Licensed under CC BY-NC 4.0.",
     "cc-by-notice": "Licensed under CC BY 4.0.",
+    "gpl2-terms": "You can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
+    "lgpl2-terms": "You can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.",
+    "lgpl3-terms": "You can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "agpl3-terms": "You can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "gpl2-title": "GNU General Public License Version 2, June 1991",
+    "gpl3-title": "GNU General Public License Version 3, 29 June 2007",
+    "lgpl2-title": "GNU Lesser General Public License Version 2.1, February 1999",
+    "lgpl3-title": "GNU Lesser General Public License Version 3, 29 June 2007",
+    "agpl3-title": "GNU Affero General Public License Version 3, 19 November 2007",
+    "apache-title": "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+    "mpl-title": "Mozilla Public License Version 2.0",
+    "mpl-header": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    "cc0-title": "CC0 1.0 Universal",
+    "cc-by-sa-title": "Creative Commons Attribution-ShareAlike 4.0 International Public License",
     "bsd-grant": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
     "bsd-source": "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
     "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.",
@@ -52,9 +67,48 @@ RULES = (
     LicenseRule("GPL-3.0", ("gpl3-terms", "gpl-warranty")),
     LicenseRule("CC-BY-NC-4.0", ("cc-by-nc-notice",)),
     LicenseRule("CC-BY-4.0", ("cc-by-notice",)),
+    LicenseRule("GPL-2.0", ("gpl2-terms",), gap=0),
+    LicenseRule("LGPL-2.1", ("lgpl2-terms",), gap=0),
+    LicenseRule("LGPL-3.0", ("lgpl3-terms",)),
+    LicenseRule("AGPL-3.0", ("agpl3-terms",)),
+    LicenseRule("GPL-2.0", ("gpl2-title",)),
+    LicenseRule("GPL-3.0", ("gpl3-title",)),
+    LicenseRule("LGPL-2.1", ("lgpl2-title",)),
+    LicenseRule("LGPL-3.0", ("lgpl3-title",)),
+    LicenseRule("AGPL-3.0", ("agpl3-title",)),
+    LicenseRule("Apache-2.0", ("apache-title",)),
+    LicenseRule("MPL-2.0", ("mpl-title",)),
+    LicenseRule("MPL-2.0", ("mpl-header",), gap=0),
+    LicenseRule("ISC", ("isc-grant",)),
+    LicenseRule("CC0-1.0", ("cc0-title",)),
+    LicenseRule("CC-BY-SA-4.0", ("cc-by-sa-title",)),
     LicenseRule("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-name")),
     LicenseRule("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
 )
+_VERSION = "(?: licen[cs]e)?(?: version)? ?v? ?"
+_CC = "(?:cc|creative commons) (?:by|attribution)"
+#: How notices name a licence, in normalised words.
+NAMES = {
+    "MIT": "(?:mit|expat)",
+    "Apache-2.0": f"apache(?: software)?{_VERSION}2(?: 0)?",
+    "GPL-2.0": f"(?:gpl|(?<!lesser )(?<!affero )general public){_VERSION}2(?: 0)?",
+    "GPL-3.0": f"(?:gpl|(?<!lesser )(?<!affero )general public){_VERSION}3(?: 0)?",
+    "LGPL-2.1": f"(?:lgpl|lesser general public){_VERSION}2 1",
+    "LGPL-3.0": f"(?:lgpl|lesser general public){_VERSION}3(?: 0)?",
+    "AGPL-3.0": f"(?:agpl|affero general public){_VERSION}3(?: 0)?",
+    "MPL-2.0": f"(?:mpl|mozilla public){_VERSION}2(?: 0)?",
+    "ISC": "isc",
+    "BSD-2-Clause": "(?:bsd 2 clause|2 clause bsd|simplified bsd)",
+    "BSD-3-Clause": "(?:bsd 3 clause|3 clause bsd|new bsd)",
+    "CC0-1.0": "cc0(?: 1 0)?",
+    "CC-BY-4.0": f"{_CC} 4 0",
+    "CC-BY-SA-4.0": f"{_CC} (?:sa|sharealike|share alike) 4 0",
+    "CC-BY-NC-4.0": f"{_CC} (?:nc|noncommercial|non commercial) 4 0",
+}
+_FILL = "(?:(?:the|a|terms|conditions|of|either|both|and|or|gnu|licen[cs]es?) )*"
+_NAME = f"(?:{'|'.join(NAMES.values())})(?![a-z0-9])"
+#: A notice may name several licences, such as "licensed under the MIT License or the Apache License, Version 2.0".
+_NOTICE = f"(?<!not )(?:licen[cs]ed|released|distributed|available|published|provided) under {_FILL}{_NAME}(?: {_FILL}{_NAME})*"
 #: A sentence ends at . ! ? ; or : before white space. Line breaks inside a sentence don't end it, blank lines do.
 _END = r"[.!?;:]+[^a-z0-9\n]*(?=\s|$)|\n[^a-z0-9]*\n"
 
@@ -64,6 +118,10 @@ def normalised(sentence: str) -> str:
     return " ".join(re.findall("[a-z0-9]+", sentence.lower()))
 
 
+def notice_id(license: str) -> str:
+    return "names-" + license.lower().replace(".", "-")
+
+
 def parts(name: str) -> dict[str, str]:
     """The pieces into which a text that holds sentence ``name`` is cut, each with its own identifier."""
     cut = [piece for piece in map(normalised, re.split(_END, SENTENCES[name].lower())) if piece]
@@ -87,14 +145,22 @@ def sentence_ids(text: Column) -> Column:
         tails = F.transform(F.sequence(F.lit(2), F.greatest(F.size(lines), F.lit(2))), lambda k: F.trim(
             F.array_join(F.slice(lines, k, F.size(lines)), " ")))
         from_line = F.get(F.filter(F.transform(tails, lambda t: F.try_element_at(names, t)), lambda n: n.isNotNull()), 0)
-        return F.coalesce(F.try_element_at(names, whole), F.when(sentence.contains("\u0002"), from_line))
+        known_id = F.coalesce(F.try_element_at(names, whole), F.when(sentence.contains("\u0002"), from_line))
+        noticed = F.when(whole.contains("ed under ") | whole.contains("available under "), let(F.regexp_extract(whole, _NOTICE, 0), named))
+        return F.coalesce(F.when(known_id.isNotNull(), F.array(known_id)), noticed, F.array().cast("array<string>"))
+
+    def named(notice: Column) -> Column:
+        """An identifier for each licence that a notice names."""
+        return F.when(notice != "", F.array_compact(F.array(*[
+            F.when(notice.rlike(f"(?<![a-z0-9]){name}(?![a-z0-9])"), notice_id(license)) for license, name in NAMES.items()
+        ])))
 
     longest = max(map(len, known))
 
     def ids(sentences: Column) -> Column:
         # Only the end of a very long unpunctuated stretch can be a known sentence.
         ends = F.transform(sentences, lambda s: F.when(F.length(s) > 4 * longest, F.substring(s, -4 * longest, 4 * longest)).otherwise(s))
-        return F.filter(F.transform(ends, identify), lambda n: n.isNotNull())
+        return F.flatten(F.transform(ends, identify))
 
     return let(F.split(plain, " ?\u0001 ?"), ids)
 
@@ -112,5 +178,6 @@ def scan_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
         return sequence.rlike(f"(?: [a-z0-9-]+ ){{0,{rule.gap}}}".join(f" {own} " for own in pieces))
 
     named = [F.when(follows(rule), rule.license) for rule in RULES]
+    named += [F.when(F.array_contains("sentences", notice_id(license)), license) for license in NAMES]
     licenses = F.when(F.size("sentences") > 0, F.array_distinct(F.array_compact(F.array(*named))))
     return found.select("doc_id", F.coalesce(licenses, F.array().cast("array<string>")).alias("licenses"), "sentences")

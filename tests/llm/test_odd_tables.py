@@ -158,6 +158,22 @@ def test_standard_file_headers(spark, header, name):
     assert licenses_of(spark, forms) == [[name]] * len(forms)
 
 
+def test_notices_and_titles_of_common_licences(spark):
+    expected = {
+        "This project is released under the MIT License.": ["MIT"],
+        "Licensed under the MIT license or the Apache License, Version 2.0, at your option.": ["MIT", "Apache-2.0"],
+        "The tool is distributed under the terms of the GNU Lesser General Public License v2.1.": ["LGPL-2.1"],
+        "It is not licensed under the MIT License.": [],
+        "Photos are available under CC BY-SA 4.0.": ["CC-BY-SA-4.0"],
+        GPL_HEADER.replace("Foundation, either version 3", "Foundation; either version 2"): ["GPL-2.0"],
+        "GNU AFFERO GENERAL PUBLIC LICENSE\n   Version 3, 19 November 2007\n\nCopyright": ["AGPL-3.0"],
+        licenses.SENTENCES["mpl-header"]: ["MPL-2.0"],
+        licenses.SENTENCES["isc-grant"]: ["ISC"],
+        "CC0 1.0 Universal\n\nStatement of Purpose": ["CC0-1.0"],
+    }
+    assert licenses_of(spark, expected) == list(expected.values())
+
+
 def test_trigram_queries():
     assert secrets.trigram_query("[0-9a-f]{16,}") == []
     assert secrets.trigram_query("AKIA[A-Z0-9]+") == [frozenset({frozenset({"aki", "kia"})})]
