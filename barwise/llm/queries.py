@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwise.llm import (
+    alignment,
     decontaminate,
+    embedding_dedup,
     licenses,
     line_dedup,
     packing,
@@ -16,6 +18,7 @@ from barwise.llm import (
     substring_dedup,
     toxicity,
     url_filter,
+    vector_codes,
 )
 from barwise.llm.text import table
 
@@ -105,3 +108,23 @@ def deduplicated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove every 50-byte string that an earlier document has, with a digest of what remains."""
     done = substring_dedup.dedup_substrings(table(spark, data_dir, "documents"))
     return done.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Align the tokens of two tokenizers over every document, with a digest of the groups."""
+    aligned = alignment.align_tokenizers(table(spark, data_dir, "documents"), digest=True)
+    return aligned.withColumnRenamed("groups", "groups_sha256")
+
+
+def near_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link and group all vectors with a cosine of 0.9 or more, and keep one of each group."""
+    return embedding_dedup.near_vectors(table(spark, data_dir, "embeddings"))
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compress every vector to four bytes, with the error by vector and by label."""
+    codes, books = vector_codes.compress_vectors(table(spark, data_dir, "embeddings"))
+    digest = F.sha2(F.lit(books.text()), 256)
+    return vector_codes.with_label_error(codes).select(
+        "vec_id", "code", "error", "label_error", digest.alias("codebooks_sha256")
+    )
