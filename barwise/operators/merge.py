@@ -36,15 +36,12 @@ def upsert_rows(stored: DataFrame, batch: DataFrame, value_columns: list[str], s
         batch.select(*KEY, *value_columns)
         .join(stored_ids, KEY, "left")
         .withColumn("id", F.coalesce(F.col("_stored_id"), key_id(F.col("date"), F.col("ticker"))))
-        .withColumn("is_new", F.col("_stored_id").isNull())
         .withColumn(stamp_column, ntz_literal(run_ts))
         .drop("_stored_id")
     )
-    kept = stored.join(batch.select(*KEY), KEY, "left_anti").withColumn("is_new", F.lit(False))
+    kept = stored.join(batch.select(*KEY), KEY, "left_anti")
     columns = ["id", *KEY, *value_columns, stamp_column]
-    return kept.select(*columns, "is_new", F.lit(False).alias("stamped")).unionByName(
-        stamped.select(*columns, "is_new", F.lit(True).alias("stamped"))
-    )
+    return kept.select(*columns).unionByName(stamped.select(*columns))
 
 
 def quantize_raw(batch: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

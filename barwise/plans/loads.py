@@ -51,15 +51,14 @@ def january_batch(t: SourceTables) -> DataFrame:
 
 
 def init_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create the catalog tables where they are absent, fill them, and describe the columns they hold."""
-    _publish(spark, data_dir)
-    published.create_tables(spark, scratch_root(spark))
+    """Create the catalog tables where they are absent and describe their columns; no row changes."""
+    published.create_tables(spark)
     return published.describe_tables(spark)
 
 
 def _publish(spark: SparkSession, data_dir: str) -> None:
     t = SourceTables(spark, data_dir)
-    published.create_tables(spark, scratch_root(spark))
+    published.create_tables(spark)
     published.publish(t.stored_prices, t.stored_metrics)
 
 

@@ -1,9 +1,10 @@
 """Partition rewrites that survive a crash.
 
 Overwriting partitions deletes their old files before the new ones are in place, so a crash in between would lose
-rows. The new rows are therefore written to a folder of their own first. That folder is complete once Spark has put
-its success marker there, and a second marker records that the table has taken it over. Whoever opens the table next
-finishes a write that has the first marker but not the second.
+rows. The new rows are therefore written to a folder of their own first. Once they are complete and checked, a marker
+declares the write ready, and a second one records that the table has taken it over. A write with only the first
+marker is open: readers take its partitions from its own folder, and the next writer finishes it before it reads
+anything, so an old write can never undo a newer one.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+READY, DONE = ".ready", ".done"
+
 
 def _folder(spark: SparkSession, path: str):
     """The Hadoop file system of ``path``, whatever store it is in, and the path itself."""
@@ -20,28 +23,54 @@ def _folder(spark: SparkSession, path: str):
     return hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop
 
 
+def _mark(spark: SparkSession, path: str) -> None:
+    fs, marker = _folder(spark, path)
+    fs.create(marker, True).close()
+
+
 def _take_over(spark: SparkSession, staged: str, path: str, partition: str) -> None:
     rows = spark.read.parquet(staged).repartitionByRange(partition, "ticker", "date")
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path)
-    fs, done = _folder(spark, f"{staged}.done")
-    fs.create(done, True).close()
+    _mark(spark, staged + DONE)
 
 
-def replace_partitions(df: DataFrame, path: str, partition: str) -> None:
-    """Replace the partitions of the table at ``path`` that ``df`` has rows for; ``df`` may read the table."""
+def stage(df: DataFrame, path: str) -> str:
+    """Write the new rows of some partitions of the table at ``path`` beside it; returns their folder."""
     staged = f"{path}_writes/{time.time_ns():020d}-{uuid.uuid4().hex}"
     df.write.parquet(staged)
-    _take_over(df.sparkSession, staged, path, partition)
+    return staged
 
 
-def finish_writes(spark: SparkSession, path: str, partition: str) -> int:
-    """Finish the table's interrupted rewrites, oldest first; returns how many there were."""
+def discard(spark: SparkSession, staged: str) -> None:
+    """Remove a folder that ``stage`` has returned, with its markers."""
+    for name in (staged, staged + READY, staged + DONE):
+        fs, path = _folder(spark, name)
+        fs.delete(path, True)
+
+
+def commit(spark: SparkSession, staged: str, path: str, partition: str) -> None:
+    """Replace the partitions that the staged rows belong to, then remove the staged copy."""
+    _mark(spark, staged + READY)
+    _take_over(spark, staged, path, partition)
+    discard(spark, staged)
+
+
+def replace_partitions(df: DataFrame, path: str, partition: str) -> None:
+    """Replace the partitions of the table at ``path`` that ``df`` has rows for; ``df`` may read the table."""
+    commit(df.sparkSession, stage(df, path), path, partition)
+
+
+def open_writes(spark: SparkSession, path: str) -> list[str]:
+    """Folders of writes that are ready but that the table hasn't taken over, oldest first."""
     fs, root = _folder(spark, f"{path}_writes")
-    if not fs.exists(root):
-        return 0
-    names = sorted(status.getPath().getName() for status in fs.listStatus(root))
-    open_writes = [n for n in names if not n.endswith(".done") and f"{n}.done" not in names]
-    complete = [n for n in open_writes if fs.exists(_folder(spark, f"{path}_writes/{n}/_SUCCESS")[1])]
-    for name in complete:
-        _take_over(spark, f"{path}_writes/{name}", path, partition)
-    return len(complete)
+    names = {status.getPath().getName() for status in fs.listStatus(root)} if fs.exists(root) else set()
+    ready = sorted(n.removesuffix(READY) for n in names if n.endswith(READY))
+    return [f"{path}_writes/{n}" for n in ready if n in names and n + DONE not in names]
+
+
+def finish_writes(spark: SparkSession, path: str, partition: str) -> int:
+    """Finish the table's open writes, oldest first; returns how many there were. Call it before each new write."""
+    staged = open_writes(spark, path)
+    for folder in staged:
+        _take_over(spark, folder, path, partition)
+    return len(staged)

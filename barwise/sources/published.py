@@ -20,8 +20,14 @@ def catalog_name(spec: TableSpec) -> str:
     return f"{SCHEMAS[spec.name]}.{spec.name}"
 
 
-def create_tables(spark: SparkSession, root: str) -> None:
-    """Create the schemas and tables that are absent, their files under ``root``; existing ones stay as they are."""
+def tables_root(spark: SparkSession) -> str:
+    """Where the tables' files lie: the setting ``barwise.tables.dir``, else a folder of the SQL warehouse."""
+    return spark.conf.get("barwise.tables.dir", None) or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/barwise"
+
+
+def create_tables(spark: SparkSession) -> None:
+    """Create the schemas and tables that are absent; existing ones keep their columns and rows."""
+    root = tables_root(spark)
     for spec in (PRICES, METRICS):
         columns = ", ".join(
             f"`{name}` {sql_type}" + ("" if nullable else f" NOT NULL COMMENT '{_REQUIRED}'")

@@ -7,9 +7,11 @@ of month literals), merges the batch in, writes the merged months to a folder
 of their own and replaces just those partitions with them. Months outside the batch are never read or
 written, so the cost of a daily upsert follows the batch, not the table.
 
-Parquet folders have no transactions. A rewrite that a crash interrupts is
-finished from its own folder when the warehouse is next opened, so no stored
-row is lost. Each table is committed on its own.
+Parquet folders have no transactions. The merged months of a write that a
+crash interrupts are read from its own folder, and the next upsert puts them
+in place before it reads anything, so no stored row is lost and writes keep
+their order. Each table is committed on its own, by one writer at a time; a
+query that runs while its months are replaced may have to be repeated.
 """
 
 from __future__ import annotations
@@ -23,8 +25,7 @@ from pyspark.sql import types as T
 from barwise.functions.storage import MART_VALUE_COLUMNS
 from barwise.operators.merge import BAR_VALUES, KEY, upsert_rows
 from barwise.operators.quality import constraint_report, require_ok
-from barwise.session import materialize
-from barwise.sources.commits import finish_writes, replace_partitions
+from barwise.sources.commits import commit, discard, finish_writes, open_writes, stage
 from barwise.tables import STORED_METRICS, STORED_PRICES
 
 MONTH = "month"
@@ -91,8 +92,6 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        for name in TABLES:
-            finish_writes(spark, self.path(name), MONTH)
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -100,49 +99,62 @@ class Warehouse:
     def _file_schema(self, spec: TableSpec) -> T.StructType:
         return T.StructType([*spec.schema.fields, T.StructField(MONTH, T.StringType())])
 
+    def _rows(self, table: str) -> DataFrame:
+        """The table's rows with their month; months of an open write come from its own folder."""
+        path, schema = self.path(table), self._file_schema(TABLES[table])
+        rows = self.spark.read.schema(schema).option("basePath", path).parquet(path)
+        for staged in open_writes(self.spark, path):
+            newer = self.spark.read.schema(schema).parquet(staged)
+            months = [r[0] for r in newer.select(MONTH).distinct().collect()]
+            rows = rows.where(~F.col(MONTH).isin(months)).unionByName(newer)
+        return rows
+
     def read(self, table: str) -> DataFrame:
         """The table's rows (without the partition column)."""
-        spec = TABLES[table]
-        df = self.spark.read.schema(self._file_schema(spec)).option("basePath", self.path(table)).parquet(self.path(table))
-        return df.drop(MONTH)
+        return self._rows(table).drop(MONTH)
 
     def read_months(self, table: str, months: list[str]) -> DataFrame:
-        spec = TABLES[table]
-        df = self.spark.read.schema(self._file_schema(spec)).option("basePath", self.path(table)).parquet(self.path(table))
-        return df.where(F.col(MONTH).isin(months)).drop(MONTH)
+        return self._rows(table).where(F.col(MONTH).isin(months)).drop(MONTH)
 
     def load(self, table: str, rows: DataFrame) -> None:
-        """Replace a table wholesale with rows that do not come from it (a first load or migration)."""
+        """Create a table from rows that do not come from it (a first load or migration)."""
         spec = TABLES[table]
         typed = rows.select(*[F.col(f.name).cast(f.dataType) for f in spec.schema.fields])
-        _clustered(typed.withColumn(MONTH, _month())).write.mode("overwrite").partitionBy(MONTH).parquet(self.path(table))
+        _clustered(typed.withColumn(MONTH, _month())).write.partitionBy(MONTH).parquet(self.path(table))
 
-    def upsert(self, table: str, batch: DataFrame, run_ts) -> DataFrame:
+    def upsert(self, table: str, batch: DataFrame, run_ts) -> None:
         """Upsert batch rows (key plus stored-typed values) into ``table``.
 
-        ``batch`` is read more than once, so pass it materialised. Batch keys take all batch values, a NULL included, and the run stamp;
-        stored ids survive; other rows stay as they are. Returns the rewritten
-        month partitions with ``is_new`` and ``stamped`` flags, materialised.
-        An empty batch changes nothing.
+        ``batch`` is read more than once, so pass it materialised. Batch keys take all batch values, a NULL included,
+        and the run stamp; stored ids survive; other rows stay as they are. An empty batch changes nothing.
         """
-        spec = TABLES[table]
+        spec, path = TABLES[table], self.path(table)
+        finish_writes(self.spark, path, MONTH)
         batch = batch.select(*KEY, *spec.values)
         touched = F.collect_set(F.date_format(F.col("date"), "yyyy-MM")).alias("_months")
         checked = require_ok(constraint_report(batch, extra=[touched]), f"constraints of the {table} batch")
         months = sorted(m for m in checked["_months"] if m is not None)
         if not months:
-            return self.spark.createDataFrame([], self._file_schema(spec)).withColumn("is_new", F.lit(False)).withColumn("stamped", F.lit(False))
-        stored = self.read_months(table, months)
-        merged = upsert_rows(stored, batch, spec.values, spec.stamp, run_ts).withColumn(MONTH, _month())
-        merged = materialize(merged)
-        # Stored ids were unique before, so only an id given to a new key can collide.
-        new_ids = merged.where(F.col("is_new")).select("id")
-        shared = merged.join(new_ids, "id", "left_semi").groupBy("id").count().where(F.col("count") > 1)
-        if shared.limit(1).count():
-            raise ValueError(f"{table}: a new key's id is already in use; refusing to write")
+            return
+        merged = upsert_rows(self.read_months(table, months), batch, spec.values, spec.stamp, run_ts)
         columns = [f.name for f in spec.schema.fields]
-        replace_partitions(merged.select(*columns, MONTH), self.path(table), MONTH)
-        return merged
+        staged = stage(merged.select(*columns, _month().alias(MONTH)), path)
+        if self._shared_new_ids(table, staged, months):
+            discard(self.spark, staged)
+            raise ValueError(f"{table}: a new key's id is already in use; refusing to write")
+        commit(self.spark, staged, path, MONTH)
+
+    def _shared_new_ids(self, table: str, staged: str, months: list[str]) -> bool:
+        """Whether an id made from a key occurs twice in the table as it will stand after the staged write.
+
+        Such ids are negative and serial ones positive, so the scan skips every file that holds serial ids only.
+        """
+        staged_ids = self.spark.read.schema(self._file_schema(TABLES[table])).parquet(staged).select("id")
+        made = staged_ids.where(F.col("id") < 0)
+        others = self._rows(table).where(~F.col(MONTH).isin(months) & (F.col("id") < 0)).select("id")
+        taken = others.join(made, "id", "left_semi")
+        twice = made.groupBy("id").count().where(F.col("count") > 1).select("id")
+        return not taken.union(twice).isEmpty()
 
 
 def seeded_warehouse(spark: SparkSession, root: str, stored_prices: DataFrame, stored_metrics: DataFrame) -> Warehouse:

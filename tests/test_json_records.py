@@ -7,7 +7,8 @@ import json
 import os
 import tempfile
 
-from barwise.sources.json_records import metric_records, read_bar_records
+from barwise.sources.json_records import metric_records, read_bar_records, write_records
+from barwise.tables import SourceTables
 
 # Made-up bars for the test; one date as text, one as epoch milliseconds, one value missing.
 RECORDS = [
@@ -44,3 +45,16 @@ def test_metric_records_keep_null_keys_and_drop_non_finite_numbers(spark):
         "date": "2025-01-02", "ticker": "AAA", "close": 10.0, "ma7": None, "ma30": None,
         "rsi14": None, "daily_return": 0.5, "volatility": None,
     }
+
+
+def test_written_files_hold_every_metric_row(spark, sf001):
+    metrics = SourceTables(spark, sf001).stored_metrics
+    path = os.path.join(tempfile.mkdtemp(prefix="barwise-json-"), "metrics")
+    write_records(metric_records(metrics), path)
+    names = [c for c in metrics.columns if c not in ("id", "processed_at")]
+    lines = [json.loads(line) for n in os.listdir(path) if n.startswith("part-") for line in open(os.path.join(path, n))]
+    assert all(list(line) == names for line in lines)
+    found = sorted(tuple(str(v) if k < 2 else v for k, v in enumerate(line.values())) for line in lines)
+    rows = metrics.select(*names).collect()
+    want = sorted(tuple(str(v) if k < 2 else None if v is None else float(v) for k, v in enumerate(r)) for r in rows)
+    assert [r[:2] for r in found] == [r[:2] for r in want] and found == want

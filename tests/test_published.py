@@ -25,3 +25,13 @@ def test_a_broken_row_changes_neither_table(spark, sf001):
     assert spark.table("raw.stored_prices").exceptAll(t.stored_prices).isEmpty()
     assert spark.table("raw.stored_prices").count() == t.stored_prices.count()
     assert spark.table("mart.stored_metrics").count() == t.stored_metrics.count()
+
+
+def test_creating_the_tables_again_keeps_their_rows(spark, sf001):
+    loads.publish_warehouse(spark, sf001)
+    before = {name: spark.table(name).count() for name in ("raw.stored_prices", "mart.stored_metrics")}
+    columns = loads.init_warehouse(spark, f"{sf001}/../sf0.001").collect()
+    assert min(before.values()) > 0
+    assert {name: spark.table(name).count() for name in before} == before
+    assert spark.table("raw.stored_prices").exceptAll(SourceTables(spark, sf001).stored_prices).isEmpty()
+    assert columns == loads.init_warehouse(spark, sf001).collect() and len(columns) == 20
