@@ -10,9 +10,11 @@ before the shuffle instead of landing in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barwise.functions.storage import rounded_4, rounded_whole
+
 BAR_VALUES = ["open", "high", "low", "close", "adj_close", "volume"]
 
 
@@ -28,6 +30,54 @@ def latest_delivery(bars: DataFrame) -> DataFrame:
     )
 
 
+#: From this size on a double has no digits after the fourth decimal place, so rounding changes nothing.
+_WHOLE = 1e15
+
+
+def _comparable(name: str) -> Column:
+    value = F.col(name)
+    if name == "volume":
+        return rounded_whole(value).alias(name)
+    return F.when(F.abs(value) >= _WHOLE, value).otherwise(rounded_4(value).cast("double")).alias(name)
+
+
+def bar_versions(bars: DataFrame) -> DataFrame:
+    """Every version of each dated bar with the span of delivery times in which it was current.
+
+    Values are rounded as the raw table stores them. A delivery that repeats the values before it starts no version.
+    """
+    rounded = bars.where("date is not null").select("date", "ticker", "delivered_at", "file_id", "line_no", *map(_comparable, BAR_VALUES))
+    last = F.max(F.struct("file_id", "line_no", *BAR_VALUES)).alias("_b")
+    values = F.struct(*[f"_b.{c}" for c in BAR_VALUES]).alias("_v")
+    deliveries = rounded.groupBy("date", "ticker", "delivered_at").agg(last).select("date", "ticker", "delivered_at", values)
+    in_order = Window.partitionBy("date", "ticker").orderBy("delivered_at")
+    before = F.lag("_v").over(in_order)
+    starts = deliveries.withColumn("_new", before.isNull() | ~before.eqNullSafe(F.col("_v"))).where("_new")
+    return starts.select(
+        "date", "ticker", F.col("delivered_at").alias("valid_from"), F.lead("delivered_at").over(in_order).alias("valid_to"), "_v.*"
+    )
+
+
+def bars_known_at(versions: DataFrame, requests: DataFrame) -> DataFrame:
+    """Per request, the bar version of each requested ticker and date that was current at ``known_at``.
+
+    ``requests`` has ``run_id``, ``known_at``, ``tickers``, ``range_start`` and ``range_end`` (excluded). Both sides
+    meet on ticker and month: a version lies in one month, and a request is repeated for each month of its range
+    between the first and the last version. ``versions`` is read twice, so pass it materialised. Dates and times are then compared within the month, so no row meets more than a month of bars.
+    """
+    first, last = versions.agg(F.trunc(F.min("date"), "month"), F.trunc(F.max("date"), "month")).first()
+    wanted = requests.select(
+        "run_id", "known_at", "range_start", "range_end", F.explode(F.array_distinct("tickers")).alias("ticker"),
+        F.greatest(F.trunc("range_start", "month"), F.lit(first).cast("date")).alias("first"),
+        F.least(F.trunc(F.date_sub("range_end", 1), "month"), F.lit(last).cast("date")).alias("last"),
+    ).where("first <= last")
+    monthly = wanted.withColumn("month", F.explode(F.sequence("first", "last", F.expr("interval 1 month")))).drop("first", "last")
+    current = (F.col("valid_from") <= F.col("known_at")) & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("known_at")))
+    inside = (F.col("date") >= F.col("range_start")) & (F.col("date") < F.col("range_end"))
+    met = versions.withColumn("month", F.trunc("date", "month")).join(monthly, ["ticker", "month"])
+    return met.where(inside & current).select("run_id", "date", "ticker", *BAR_VALUES, "valid_from")
+
+
 def bar_revisions(bars: DataFrame) -> DataFrame:
     """Days whose close changed between deliveries, with the first and last delivered close."""
     valued = bars.where(F.col("date").isNotNull() & F.col("close").isNotNull())
