@@ -61,15 +61,16 @@ def dedup_lines(docs: DataFrame, text: str = "text", size: int = WINDOW) -> Data
     their places and are treated alike. A NULL text stays NULL. A document may lose all of its lines; its text is
     then empty.
     """
+    # Both joins shuffle at every size: what is broadcast on little data would have to be shuffled on much.
     windows = line_windows(docs, text, size)
     place = F.struct("doc_id", "line")
     repeated = stored(
         windows.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last"))
         .where("first != last").select("hash", "first")
     )
-    later = windows.join(repeated, "hash").where(place > F.col("first"))
+    later = windows.join(repeated.hint("merge"), "hash").where(place > F.col("first"))
     covered = stored(later.groupBy("doc_id").agg(F.collect_set("line").alias("_starts")))
-    lines = docs.join(covered, "doc_id", "left").withColumn("_lines", _lines(text))
+    lines = docs.join(covered.hint("merge"), "doc_id", "left").withColumn("_lines", _lines(text))
     left = F.when(F.col("_starts").isNull(), F.col("_lines")).otherwise(_gaps(F.col("_lines"), F.col("_starts"), size))
     return (
         lines.withColumn("_left", left)
