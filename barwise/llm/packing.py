@@ -8,56 +8,50 @@ tightest open sequence. The tasks then look up each document's place by its leng
 
 from __future__ import annotations
 
-import base64
-import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-import tiktoken
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwise.llm.text import stored
+from barwise.llm.tokens import ByteTokenizer
 
 CAPACITY = 2048
-#: The file of ranks in the tokenizer folder, its split pattern and its special token.
-RANKS = "byte_bpe_50k.tiktoken"
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-SPECIAL = {"<|endoftext|>": 50256}
 END_OF_DOCUMENT = 0
 
 
-def load_tokenizer(folder: str | None = None) -> tiktoken.Encoding:
-    """The byte-level BPE tokenizer of ``folder``, by default the one that TOKENIZER_DIR names on the worker."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], RANKS), "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe_50k", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL)
+_PIECE = pa.schema(
+    [("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary())]
+)
 
 
 def token_pieces(docs: DataFrame, capacity: int = CAPACITY, tokenizer_dir: str | None = None) -> DataFrame:
     """One row per piece: ``doc_id``, ``piece``, ``start``, ``length`` and ``ids`` (little-endian unsigned 32 bit).
 
     A document is its token ids and a closing 0. Only one longer than ``capacity`` is cut; its pieces are full
-    but for the first. An empty or NULL text is the closing 0 alone. Repeated rows give repeated pieces.
+    but for the first. An empty or NULL text is the closing 0 alone. Repeated rows give repeated pieces, and a row
+    without ``doc_id`` gives pieces without one.
     """
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = load_tokenizer(tokenizer_dir)
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = ByteTokenizer(tokenizer_dir)
         for batch in batches:
-            for top in range(0, len(batch), 512):
+            for top in range(0, batch.num_rows, 512):
                 rows = []
-                part = batch.iloc[top : top + 512]
-                for doc_id, text in zip(part["doc_id"], part["text"]):
-                    ids = np.array(tokenizer.encode(text or "", allowed_special="all") + [END_OF_DOCUMENT], dtype="<u4")
+                part = batch.slice(top, 512)
+                for doc_id, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
+                    ids = np.array(tokenizer.encode(text or "", special=True) + [END_OF_DOCUMENT], dtype="<u4")
                     first = len(ids) % capacity or capacity
                     for piece, end in enumerate(range(first, len(ids) + 1, capacity)):
                         start = max(0, end - capacity)
                         rows.append((doc_id, piece, start, end - start, ids[start:end].tobytes()))
-                yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"]).astype({"doc_id": part["doc_id"].dtype})
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), _PIECE)], schema=_PIECE)
 
-    return docs.select("doc_id", "text").mapInPandas(cut, "doc_id long, piece int, start long, length long, ids binary")
+    return docs.select("doc_id", "text").mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
 class CapacityTree:
