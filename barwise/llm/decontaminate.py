@@ -8,10 +8,11 @@ many neighbouring passages at once.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,12 +26,21 @@ CHARS_PER_EDIT = 16
 #: Characters of the benchmark searched for in one pass over the documents, which bounds what a task holds.
 BLOCK_CHARS = 2_000_000
 _BUFFER = 1 << 22
+#: Matches of q-grams that are held at once.
+MOST_MATCHES = 1 << 22
 _TABLE_BITS = 22
 
 
+#: A run of one character longer than this, such as a drawn line, is shortened to it. No passage is as long, so any that
+#: lies in the long run also lies in the short one.
+LONGEST_RUN = 4 * PASSAGE
+_RUN = re.compile(rb"([^ ])\1{%d,}" % LONGEST_RUN)
+
+
 def folded(text: str | None) -> bytes:
-    """Lower-case, with single blanks between words."""
-    return b" ".join((text or "").lower().encode().split())
+    """Lower-case, with single blanks between words and no very long runs of one character."""
+    words = b" ".join((text or "").lower().encode().split())
+    return _RUN.sub(lambda run: run[1] * LONGEST_RUN, words)
 
 
 def banded_edits(stretch: np.ndarray, size: int, region: np.ndarray) -> np.ndarray:
@@ -93,6 +103,17 @@ class PassageIndex:
         at, low, high = (x[high > low] for x in (at, low, high))
         dense = self._runs(at, span)
         at, low, count = at[dense], low[dense], (high - low)[dense]
+        found, total, begin = [np.empty((0, 2), dtype=np.int64)], np.cumsum(count), 0
+        while begin < len(at):
+            # Texts full of the same few q-grams are taken in slices, which overlap by more than a region is long.
+            held = total[begin] - count[begin]
+            end = max(int(np.searchsorted(total, held + MOST_MATCHES)), int(np.searchsorted(at, at[begin] + 3 * span)))
+            found.append(self._banded(at[begin:end], low[begin:end], count[begin:end], span))
+            begin = end if end >= len(at) else int(np.searchsorted(at, at[end] - span))
+        return np.unique(np.concatenate(found), axis=0)
+
+    def _banded(self, at: np.ndarray, low: np.ndarray, count: np.ndarray, span: int) -> np.ndarray:
+        """All matches of the q-grams at ``at`` that lie in a band with enough others."""
         where = np.repeat(at, count)
         nth = np.arange(len(where)) - np.repeat(np.cumsum(count) - count, count)
         own = self.order[np.repeat(low, count) + nth]
@@ -102,7 +123,7 @@ class PassageIndex:
             keys, order = np.unique((band << 32) + where, return_index=True)
             kept = order[self._runs(keys, span)]
             found.append(np.column_stack([where[kept], own[kept]]))
-        return np.unique(np.concatenate(found), axis=0)
+        return np.concatenate(found)
 
     def _runs(self, sorted_keys: np.ndarray, span: int) -> np.ndarray:
         """Marks keys that lie among as many keys within ``span`` as a copy must share."""
@@ -119,18 +140,22 @@ class PassageIndex:
         starts = np.cumsum(sizes) - sizes
         joined = np.frombuffer(b"\n".join(texts) + b"\n", dtype=np.uint8)
         found, tried = set(), set()
-        for where, own in self.regions(joined):
-            doc = int(np.searchsorted(starts, where, side="right")) - 1
+        where, own = self.regions(joined).T
+        docs, groups = np.searchsorted(starts, where, side="right") - 1, np.searchsorted(self.begins, own, side="right")
+        # Matches on one diagonal under the same passages lead to one alignment; the first of them stands for all.
+        distinct = np.lexsort((own, groups, where - own, docs))
+        keys = np.column_stack([docs, where - own, groups])[distinct]
+        distinct = np.sort(distinct[np.append(True, (keys[1:] != keys[:-1]).any(1))[: len(keys)]])
+        for where, own, doc, last in zip(*(x[distinct].tolist() for x in (where, own, docs, groups))):
             begin, end = int(starts[doc]), int(starts[doc] + sizes[doc] - 1)
-            last = int(np.searchsorted(self.begins, own, side="right"))
             for number in range(max(0, last - 3), last):
                 first, stop, size, edits = self.passages[number]
                 if own >= stop or (doc, self.ids[number]) in found:
                     continue
                 diagonal = int(where - own) // max(1, edits)
-                if (number, diagonal) in tried:
+                if (doc, number, diagonal) in tried:
                     continue
-                tried.add((number, diagonal))
+                tried.add((doc, number, diagonal))
                 left = diagonal * max(1, edits) + first - 2 * edits
                 right = left + stop - first + 5 * edits + 1
                 region = np.zeros(right - left, dtype=np.uint8)
@@ -172,6 +197,9 @@ def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
     yield block
 
 
+_LEAK = pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("first_word", pa.int64()), ("edits", pa.int32())])
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per document and benchmark item it contains: ``doc_id``, ``item_id``, ``first_word`` and ``edits``.
 
@@ -183,20 +211,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     found = None
     for block in _blocks(benchmark):
 
-        def search(batches: Iterator[pd.DataFrame], block=block) -> Iterator[pd.DataFrame]:
+        def search(batches: Iterator[pa.RecordBatch], block=block) -> Iterator[pa.RecordBatch]:
             indexes = passage_indexes(block)
 
-            def results(ids: list, texts: list[bytes]) -> pd.DataFrame:
+            def results(ids: list, texts: list[bytes]) -> pa.RecordBatch:
                 rows = [(ids[doc], *found) for index in indexes for doc, *found in index.search(texts)]
-                return pd.DataFrame(rows, columns=["doc_id", "item_id", "first_word", "edits"]).astype(
-                    {"doc_id": "Int64", "item_id": "Int64", "first_word": "int64", "edits": "int32"}
-                )
+                columns = zip(*rows) if rows else [[]] * len(_LEAK)
+                return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _LEAK)], schema=_LEAK)
 
             for batch in batches:
                 ids, texts, held = [], [], 0
-                for doc_id, text in zip(batch["doc_id"].astype("Int64"), batch["text"]):
+                for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                     ids.append(doc_id)
-                    texts.append(folded(text))
+                    texts.append(folded(text.as_py()))
                     held += len(texts[-1])
                     if held > _BUFFER:
                         yield results(ids, texts)
@@ -204,7 +231,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                 if texts:
                     yield results(ids, texts)
 
-        part = docs.select("doc_id", "text").mapInPandas(search, "doc_id long, item_id long, first_word long, edits int")
+        part = docs.select("doc_id", "text").mapInArrow(search, "doc_id long, item_id long, first_word long, edits int")
         found = part if found is None else found.union(part)
     return found
 
