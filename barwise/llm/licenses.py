@@ -51,11 +51,15 @@ SENTENCES = {
 
 @dataclass(frozen=True)
 class LicenseRule:
-    """``sentences`` must follow each other in this order; other known sentences of up to ``gap`` may lie between."""
+    """``sentences`` must follow each other in this order; other known sentences of up to ``gap`` may lie between.
+
+    With ``unless``, that sentence must not follow: it would make the text another licence.
+    """
 
     license: str
     sentences: tuple[str, ...]
     gap: int = 2
+    unless: str | None = None
 
 
 RULES = (
@@ -83,7 +87,7 @@ RULES = (
     LicenseRule("CC0-1.0", ("cc0-title",)),
     LicenseRule("CC-BY-SA-4.0", ("cc-by-sa-title",)),
     LicenseRule("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-name")),
-    LicenseRule("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
+    LicenseRule("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary"), unless="bsd-name"),
 )
 _VERSION = "(?: licen[cs]e)?(?: version)? ?v? ?"
 _CC = "(?:cc|creative commons) (?:by|attribution)"
@@ -110,6 +114,8 @@ _NAME = f"(?:{'|'.join(NAMES.values())})(?![a-z0-9])"
 #: A notice may name several licences, such as "licensed under the MIT License or the Apache License, Version 2.0".
 _NOTICE = f"(?<!not )(?:licen[cs]ed|released|distributed|available|published|provided) under {_FILL}{_NAME}(?: {_FILL}{_NAME})*"
 #: A sentence ends at . ! ? ; or : before white space. Line breaks inside a sentence don't end it, blank lines do.
+#: A tag that source files carry in place of a notice.
+_TAG = r"spdx-license-identifier:[ \t]*\(?"
 _END = r"[.!?;:]+[^a-z0-9\n]*(?=\s|$)|\n[^a-z0-9]*\n"
 
 
@@ -135,34 +141,40 @@ def sentence_ids(text: Column) -> Column:
     """
     known = {piece: own for name in SENTENCES for piece, own in parts(name).items()}
     names = F.create_map(*[F.lit(x) for pair in known.items() for x in pair])
-    marked = F.regexp_replace(ascii_lower(F.coalesce(text, F.lit(""))), _END, "\u0001")
+    noticed = F.regexp_replace(ascii_lower(F.coalesce(text, F.lit(""))), _TAG, "\u0001licensed under ")
+    marked = F.regexp_replace(noticed, _END, "\u0001")
     plain = F.regexp_replace(F.regexp_replace(marked, r"\n", " \u0002 "), "[^a-z0-9\u0001\u0002]+", " ")
 
-    def identify(sentence: Column) -> Column:
+    longest = max(map(len, known))
+
+    def known_id(sentence: Column) -> Column:
         """A whole sentence if known, else the part from one of its line starts on."""
         whole = F.trim(F.regexp_replace(sentence, " ?\u0002 ?", " "))
         lines = F.split(sentence, " ?\u0002 ?")
         tails = F.transform(F.sequence(F.lit(2), F.greatest(F.size(lines), F.lit(2))), lambda k: F.trim(
             F.array_join(F.slice(lines, k, F.size(lines)), " ")))
         from_line = F.get(F.filter(F.transform(tails, lambda t: F.try_element_at(names, t)), lambda n: n.isNotNull()), 0)
-        known_id = F.coalesce(F.try_element_at(names, whole), F.when(sentence.contains("\u0002"), from_line))
-        noticed = F.when(whole.contains("ed under ") | whole.contains("available under "), let(F.regexp_extract(whole, _NOTICE, 0), named))
-        return F.coalesce(F.when(known_id.isNotNull(), F.array(known_id)), noticed, F.array().cast("array<string>"))
+        return F.coalesce(F.try_element_at(names, whole), F.when(sentence.contains("\u0002"), from_line))
 
     def named(notice: Column) -> Column:
         """An identifier for each licence that a notice names."""
-        return F.when(notice != "", F.array_compact(F.array(*[
+        return F.array_compact(F.array(*[
             F.when(notice.rlike(f"(?<![a-z0-9]){name}(?![a-z0-9])"), notice_id(license)) for license, name in NAMES.items()
-        ])))
-
-    longest = max(map(len, known))
+        ]))
 
-    def ids(sentences: Column) -> Column:
-        # Only the end of a very long unpunctuated stretch can be a known sentence.
-        ends = F.transform(sentences, lambda s: F.when(F.length(s) > 4 * longest, F.substring(s, -4 * longest, 4 * longest)).otherwise(s))
-        return F.flatten(F.transform(ends, identify))
+    def identify(sentence: Column) -> Column:
+        """The known sentence at the end of a stretch, else the licences that notices anywhere in it name."""
+        # A line mark takes three characters; no known sentence is longer than this.
+        end = F.when(F.length(sentence) > 4 * longest, F.substring(sentence, -4 * longest, 4 * longest)).otherwise(sentence)
+        words = F.regexp_replace(sentence, " ?\u0002 ?", " ")
+        notices = F.when(
+            sentence.contains("ed under ") | sentence.contains("available under ") | sentence.rlike("(?:ed|available) ?\u0002? ?under"),
+            F.flatten(F.transform(F.regexp_extract_all(words, F.lit(_NOTICE), F.lit(0)), named)),
+        )
+        none = F.array().cast("array<string>")
+        return let(known_id(end), lambda own: F.when(own.isNotNull(), F.array(own)).otherwise(F.coalesce(notices, none)))
 
-    return let(F.split(plain, " ?\u0001 ?"), ids)
+    return let(F.split(plain, " ?\u0001 ?"), lambda sentences: F.flatten(F.transform(sentences, identify)))
 
 
 def scan_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -175,7 +187,9 @@ def scan_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
 
     def follows(rule: LicenseRule) -> Column:
         pieces = [own for name in rule.sentences for own in parts(name).values()]
-        return sequence.rlike(f"(?: [a-z0-9-]+ ){{0,{rule.gap}}}".join(f" {own} " for own in pieces))
+        between = f"(?: [a-z0-9-]+ ){{0,{rule.gap}}}"
+        another = f"(?!{between} {rule.unless} )" if rule.unless else ""
+        return sequence.rlike(between.join(f" {own} " for own in pieces) + another)
 
     named = [F.when(follows(rule), rule.license) for rule in RULES]
     named += [F.when(F.array_contains("sentences", notice_id(license)), license) for license in NAMES]
