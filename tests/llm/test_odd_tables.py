@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -103,6 +104,26 @@ def test_leaks_from_any_place_of_an_item():
         assert [(doc, item_id) for doc, item_id, *_ in index.search(texts)] == [(0, 7), (1, 7)], start
 
 
+def test_drawn_lines_cost_little():
+    """Made-up ruler lines and dotted contents, next to an item that is one and a real copy."""
+    [short, index] = decontaminate.passage_indexes([(1, "-" * 200), (2, "=-" * 60), (3, ITEM), (4, ITEM[:30])])
+    texts = ["-" * 100_000 + " " + ITEM, ("=-" * 40 + " ") * 300, "." * 50_000, "-" * 60]
+    begun = time.monotonic()
+    found = {(doc, item) for doc, item, *_ in index.search([decontaminate.folded(t) for t in texts])}
+    assert found == {(0, 1), (0, 3), (1, 2)} and time.monotonic() - begun < 20
+
+
+def test_ids_survive_beside_a_missing_one(spark):
+    """Ids above 2**53 in one batch with a row without an id, and a text that the fast tokenizer refuses."""
+    large = 2**60 + 1
+    docs = spark.createDataFrame([(large, ITEM), (None, ITEM), (large + 2, "x" + " " * 1_000_000 + "y")], "doc_id long, text string").coalesce(1)
+    assert ids(decontaminate.find_leaks(docs, benchmark(spark, ITEM))) == [large, None]
+    assert ids(decontaminate.drop_leaked(docs, benchmark(spark, ITEM))) == [large + 2, None]
+    packed = packing.pack_pieces(packing.token_pieces(docs)).groupBy("doc_id").agg(F.sum("length").alias("n")).collect()
+    assert {r.doc_id for r in packed} == {large, large + 2, None}
+    assert {r.doc_id: r.n for r in packed}[large + 2] > 900_000
+
+
 def test_repeated_lines(spark):
     out = {r.doc_id: r for r in line_dedup.dedup_lines(documents(spark)).collect()}
     assert out[1].text == LINES and out[None].text == LINES and out[3].text is None
@@ -174,6 +195,20 @@ def test_notices_and_titles_of_common_licences(spark):
     assert licenses_of(spark, expected) == list(expected.values())
 
 
+def test_notices_in_long_unpunctuated_texts(spark):
+    tail, bsd = " word" * 3000, [licenses.SENTENCES[f"bsd-{part}"] for part in ("grant", "source", "binary", "name")]
+    expected = {
+        "Released under the MIT License" + tail: ["MIT"],
+        tail + " released under the MIT License" + tail + " available under CC BY 4.0" + tail: ["MIT", "CC-BY-4.0"],
+        " ".join(bsd): ["BSD-3-Clause"],
+        " ".join(bsd[:3]): ["BSD-2-Clause"],
+        " ".join(bsd[:3] + ["And more."] + bsd): ["BSD-3-Clause", "BSD-2-Clause"],
+        "// SPDX-License-Identifier: MIT\nint x;": ["MIT"],
+        "# SPDX-License-Identifier: (Apache-2.0 OR GPL-3.0-or-later)\n": ["Apache-2.0", "GPL-3.0"],
+    }
+    assert [sorted(x) for x in licenses_of(spark, expected)] == [sorted(x) for x in expected.values()]
+
+
 def test_trigram_queries():
     assert secrets.trigram_query("[0-9a-f]{16,}") == []
     assert secrets.trigram_query("AKIA[A-Z0-9]+") == [frozenset({frozenset({"aki", "kia"})})]
