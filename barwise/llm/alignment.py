@@ -117,7 +117,8 @@ class _Aligner:
         stop_a, stop_b = np.cumsum(sizes, axis=0).T
         doc = np.searchsorted(stop_a, found.a, side="right")
         n_links = np.bincount(doc, minlength=len(texts))
-        links = np.split(index[np.argsort(doc, kind="stable")].astype("<u4"), np.cumsum(n_links)[:-1])
+        narrow = "<u2" if len(pairs) <= 1 << 16 else "<u4"  # links are what moves; a chunk rarely has more pairs
+        links = np.split(index[np.argsort(doc, kind="stable")].astype(narrow), np.cumsum(n_links)[:-1])
         groups, n_groups = [], []
         for (n_a, n_b), to_a, to_b in zip(sizes.tolist(), stop_a.tolist(), stop_b.tolist()):
             of_a, of_b = slice(to_a - n_a, to_a), slice(to_b - n_b, to_b)
@@ -171,7 +172,8 @@ def align_tokenizers(docs: DataFrame, tokenizer_dir: str | None = None, digest:
         order = answer["at"].to_numpy()
         total, best = np.zeros(len(order), np.int64), np.zeros(len(order), bool)
         total[order], best[order] = answer["total"].to_numpy(), answer["best"].to_numpy()
-        links = [np.frombuffer(x.as_py(), "<u4") for x in found["links"]]
+        packed = zip(found["links"].to_pylist(), found["n_links"].to_pylist())
+        links = [np.frombuffer(x, "<u2" if len(x) == 2 * n else "<u4") for x, n in packed]
         out = found.drop_columns(["chunk", "links"])
         out = out.append_column("n_best", pa.array([int(best[x].sum()) for x in links], pa.int64()))
         return out.append_column("count_sum", pa.array([int(total[x].sum()) for x in links], pa.int64()))
