@@ -68,15 +68,18 @@ def align(a_end: np.ndarray, b_end: np.ndarray, segment: int = SEGMENT) -> Align
     return Alignment(*joined, cut_a, cut_b)
 
 
+_AFTER_A, _AFTER_B = np.array([",", "|"], dtype=object), np.array([",", ";"], dtype=object)
+
+
 def group_text(a: np.ndarray, b: np.ndarray, cut_a: np.ndarray, cut_b: np.ndarray) -> str:
-    """Groups in order, such as ``a1,a2|b1;a3|b2,b3``."""
+    """Groups in order, such as ``a1,a2|b1;a3|b2,b3``, from the tokens' ids as texts."""
     group_a, group_b = np.cumsum(cut_a) - cut_a, np.cumsum(cut_b) - cut_b
     ends_a, ends_b = np.flatnonzero(cut_a) + 1, np.concatenate(([0], np.flatnonzero(cut_b) + 1))
     out = np.empty(2 * (len(a) + len(b)), dtype=object)
     place_a = np.arange(len(a)) + ends_b[group_a]
     place_b = np.arange(len(b)) + ends_a[group_b]
-    out[2 * place_a], out[2 * place_a + 1] = list(map(str, a.tolist())), np.where(cut_a, "|", ",")
-    out[2 * place_b], out[2 * place_b + 1] = list(map(str, b.tolist())), np.where(cut_b, ";", ",")
+    out[2 * place_a], out[2 * place_a + 1] = a, _AFTER_A[cut_a.astype(np.int8)]
+    out[2 * place_b], out[2 * place_b + 1] = b, _AFTER_B[cut_b.astype(np.int8)]
     return "".join(out[:-1].tolist())
 
 
@@ -96,6 +99,7 @@ class _Aligner:
         self.a, self.b = ByteTokenizer(tokenizer_dir), PieceTokenizer(tokenizer_dir)
         self.bytes_a, self.bytes_b = self.a.token_bytes(), self.b.token_bytes()
         self.len_a, self.len_b = token_lengths(self.bytes_a), token_lengths(self.bytes_b)
+        self.names = np.array([str(i) for i in range(max(len(self.bytes_a), len(self.bytes_b)))], dtype=object)
 
     def encode(self, texts: list[str]) -> Iterator[tuple[list[int], list[int]]]:
         """Ids of A and B per text, both empty unless the bytes of each add up to a space and the text."""
@@ -119,11 +123,11 @@ class _Aligner:
         n_links = np.bincount(doc, minlength=len(texts))
         narrow = "<u2" if len(pairs) <= 1 << 16 else "<u4"  # links are what moves; a chunk rarely has more pairs
         links = np.split(index[np.argsort(doc, kind="stable")].astype(narrow), np.cumsum(n_links)[:-1])
-        groups, n_groups = [], []
+        groups, n_groups, name_a, name_b = [], [], self.names[a], self.names[b]
         for (n_a, n_b), to_a, to_b in zip(sizes.tolist(), stop_a.tolist(), stop_b.tolist()):
             of_a, of_b = slice(to_a - n_a, to_a), slice(to_b - n_b, to_b)
             n_groups.append(int(found.cut_a[of_a].sum()))
-            text = group_text(a[of_a], b[of_b], found.cut_a[of_a], found.cut_b[of_b]) if n_a else ""
+            text = group_text(name_a[of_a], name_b[of_b], found.cut_a[of_a], found.cut_b[of_b]) if n_a else ""
             groups.append(hashlib.sha256(text.encode()).hexdigest() if digest and text else text)
         rest = [None] * (len(texts) - 1)
         columns = [
