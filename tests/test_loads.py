@@ -7,6 +7,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from barwise.functions.storage import ntz_literal
 from barwise.operators.indicators import indicators, price_history, with_indicators
 from barwise.operators.merge import quantize_raw
 from barwise.plans import jobs, loads
@@ -114,7 +115,9 @@ def test_daily_run_matches_indicators_over_post_upsert_history(spark, sf001):
     full = indicators(wh.read(PRICES.name).join(tickers, "ticker", "left_semi"))
     got = {(r["date"], r["ticker"]): r for r in written.collect()}
     exp = {(r["date"], r["ticker"]): r for r in full.collect()}
-    assert got and set(got) <= set(exp)
+    loaded = wh.read(PRICES.name).where(F.col("ingested_at") == ntz_literal(loads.JOB_RUN_TS))
+    since = {r["ticker"]: r["first"] for r in loaded.groupBy("ticker").agg(F.min("date").alias("first")).collect()}
+    assert got and set(got) == {(date, ticker) for date, ticker in exp if date >= since[ticker]}
     for k, r in got.items():
         for c in ["close", "ma7", "ma30", "rsi14", "daily_return", "volatility"]:
             a, b = r[c], exp[k][c]
@@ -148,6 +151,12 @@ def test_incremental_daily_runs_equal_one_run_over_their_batches(spark, request,
         assert r["equal"] and r["mismatched_rows"] == 0 and r["incremental_rows"] == r["full_rows"]
 
 
+def test_equivalence_without_runs(spark, sf001):
+    t = SourceTables(spark, sf001)
+    sides = [seeded_warehouse(spark, scratch_root(spark), t.stored_prices, t.stored_metrics) for _ in range(2)]
+    assert all(r["equal"] for r in jobs.history_equivalence(t, *sides, [], loads.JOB_RUN_TS).collect())
+
+
 def test_backfill_window_mode_starts_each_ticker_cold(spark, sf001):
     t = SourceTables(spark, sf001)
     wh = seeded_warehouse(spark, f"{scratch_root(spark)}/wh", t.stored_prices, t.stored_metrics)
