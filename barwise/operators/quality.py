@@ -8,10 +8,12 @@ never gathers its rows in one task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barwise.functions.storage import RAW_PRICE_COLUMNS, decimal_overflows, long_overflows
+from barwise.functions.storage import MART_VALUE_COLUMNS, RAW_PRICE_COLUMNS, decimal_overflows, long_overflows
 
 # Checks of the gate, in the order they are applied; the first failing one is reported.
 GATE_CHECKS = [
@@ -145,6 +147,11 @@ def fits_storage(max_ticker_chars: int = 20) -> Column:
     return fits
 
 
+def fits_metrics() -> Column:
+    """Whether the values of a metric row fit the metric table's types."""
+    return ~reduce(Column.__or__, [decimal_overflows(F.col(c), precision) for c, precision in MART_VALUE_COLUMNS.items()])
+
+
 def overflow_report(bars: DataFrame) -> DataFrame:
     """One row: bars whose prices or volume would not fit the stored types; ok when none."""
     price_bad = F.lit(False)

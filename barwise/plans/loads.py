@@ -83,6 +83,14 @@ def salvage_failed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.salvage_failed_batches(t, wh, JOB_RUN_TS, f"{scratch_root(spark)}/refused")
 
 
+def withdraw_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bars that change when the scheduled runs of 2026-06-30 are taken back out of the replayed raw table."""
+    t = SourceTables(spark, data_dir)
+    wh = _warehouse(spark, t)
+    jobs.restate_history(t, wh, JOB_RUN_TS)
+    return jobs.withdraw_runs(t, wh, DAILY_RUN_DATE, JOB_RUN_TS)
+
+
 def merge_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored bars with a January 2025 batch of latest deliveries merged in by key."""
     t = SourceTables(spark, data_dir)
@@ -273,7 +281,10 @@ WHERE s.ticker IS NULL OR f.close IS DISTINCT FROM s.close OR f.ma7 IS DISTINCT
 _LAST_WITH_FILES = """SELECT * FROM run_requests WHERE run_id IN (SELECT run_id FROM landed_files)
 QUALIFY row_number() OVER (PARTITION BY dag_id, run_kind, logical_date ORDER BY attempt DESC, run_id DESC) = 1"""
 
-RESTATE_HISTORY_SQL = f"""WITH att AS ({_LAST_WITH_FILES}),
+
+def _replayed_sql(runs: str) -> str:
+    """The raw table after a replay of ``runs``, the last attempts to apply."""
+    return f"""WITH att AS ({runs}),
 ok AS (SELECT run_id FROM ({ATTEMPT_STATS_SQL}) WHERE rows > 0 AND null_date = 0 AND null_ticker = 0 AND null_close = 0
        AND duplicate_keys = 0 AND negative_close = 0 AND negative_volume = 0),
 win AS (SELECT b.*, a.started_at FROM ({LANDED_BARS_SQL}) b JOIN att a USING (run_id) WHERE b.run_id IN (SELECT run_id FROM ok)
@@ -286,6 +297,15 @@ UNION ALL SELECT date, ticker,
   CAST(CAST(low AS DECIMAL(38,10)) AS DECIMAL(12,4)), CAST(CAST(close AS DECIMAL(38,10)) AS DECIMAL(12,4)),
   CAST(CAST(adj_close AS DECIMAL(38,10)) AS DECIMAL(12,4)), CAST(round(volume) AS BIGINT) FROM win"""
 
+
+RESTATE_HISTORY_SQL = _replayed_sql(_LAST_WITH_FILES)
+
+_WITHOUT_A_DAY = f"FROM ({_LAST_WITH_FILES}) WHERE NOT (run_kind = 'scheduled' AND logical_date = DATE '{DAILY_RUN_DATE}')"
+REPLAYED_WITHOUT_A_DAY_SQL = _replayed_sql(_WITHOUT_A_DAY)
+WITHDRAW_RUN_SQL = f"""SELECT b.date, b.ticker, {", ".join(f"a.{c}" for c in BAR_VALUES)}, CASE WHEN a.ticker IS NULL THEN 'delete' ELSE 'restore' END AS action
+FROM ({RESTATE_HISTORY_SQL}) b LEFT JOIN ({REPLAYED_WITHOUT_A_DAY_SQL}) a USING (date, ticker)
+WHERE a.ticker IS NULL OR {" OR ".join(f"a.{c} IS DISTINCT FROM b.{c}" for c in BAR_VALUES)}"""
+
 PLAN_BACKFILLS_SQL = f"""WITH bars AS (SELECT date, ticker FROM ({RESTATE_HISTORY_SQL}) WHERE close IS NOT NULL),
 span AS (SELECT universe, min(date) AS lo, max(date) AS hi FROM bars JOIN listings USING (ticker) WHERE universe IS NOT NULL GROUP BY universe),
 due AS (SELECT l.universe, l.ticker, c.cal_date AS day FROM listings l JOIN span s USING (universe)

@@ -86,6 +86,13 @@ def _clustered(df: DataFrame) -> DataFrame:
     return df.repartitionByRange(MONTH, "ticker", "date")
 
 
+def _without(merged: DataFrame, gone: DataFrame) -> DataFrame:
+    """``merged`` without the keys ``gone``. Only rows replace a month, so each month of ``gone`` gets one without a key."""
+    marks = gone.select(_month().alias(MONTH)).distinct()
+    left = merged.join(gone.select(*KEY), KEY, "left_anti").select(*merged.columns)
+    return left.unionByName(marks, allowMissingColumns=True)
+
+
 class Warehouse:
     """The two warehouse tables under one root folder on shared storage."""
 
@@ -100,14 +107,17 @@ class Warehouse:
         return T.StructType([*spec.schema.fields, T.StructField(MONTH, T.StringType())])
 
     def _rows(self, table: str) -> DataFrame:
-        """The table's rows with their month; months of an open write come from its own folder."""
+        """The table's rows with their month; months of an open write come from its own folder.
+
+        A row without a date only keeps a month's place after a deletion and is left out.
+        """
         path, schema = self.path(table), self._file_schema(TABLES[table])
         rows = self.spark.read.schema(schema).option("basePath", path).parquet(path)
         for staged in open_writes(self.spark, path):
             newer = self.spark.read.schema(schema).parquet(staged)
             months = [r[0] for r in newer.select(MONTH).distinct().collect()]
             rows = rows.where(~F.col(MONTH).isin(months)).unionByName(newer)
-        return rows
+        return rows.where(F.col("date").isNotNull())
 
     def read(self, table: str) -> DataFrame:
         """The table's rows (without the partition column)."""
@@ -122,23 +132,30 @@ class Warehouse:
         typed = rows.select(*[F.col(f.name).cast(f.dataType) for f in spec.schema.fields])
         _clustered(typed.withColumn(MONTH, _month())).write.partitionBy(MONTH).parquet(self.path(table))
 
-    def upsert(self, table: str, batch: DataFrame, run_ts) -> None:
-        """Upsert batch rows (key plus stored-typed values) into ``table``.
+    def upsert(self, table: str, batch: DataFrame, run_ts, gone: DataFrame | None = None) -> None:
+        """Upsert batch rows (key plus stored-typed values) into ``table`` and delete the keys ``gone``, in one write.
 
-        ``batch`` is read more than once, so pass it materialised. Batch keys take all batch values, a NULL included,
-        and the run stamp; stored ids survive; other rows stay as they are. An empty batch changes nothing.
+        ``batch`` and ``gone`` are read more than once, so pass them materialised. Batch keys take all batch values, a
+        NULL included, and the run stamp; stored ids survive; other rows stay as they are. The two must not share
+        keys. If both are empty, nothing changes.
         """
         spec, path = TABLES[table], self.path(table)
         finish_writes(self.spark, path, MONTH)
         batch = batch.select(*KEY, *spec.values)
         touched = F.collect_set(F.date_format(F.col("date"), "yyyy-MM")).alias("_months")
         checked = require_ok(constraint_report(batch, extra=[touched]), f"constraints of the {table} batch")
-        months = sorted(m for m in checked["_months"] if m is not None)
+        months = {m for m in checked["_months"] if m is not None}
+        if gone is not None:
+            months |= {r[0] for r in gone.select(_month()).distinct().collect()}
+        months = sorted(months)
         if not months:
             return
         merged = upsert_rows(self.read_months(table, months), batch, spec.values, spec.stamp, run_ts)
         columns = [f.name for f in spec.schema.fields]
-        staged = stage(merged.select(*columns, _month().alias(MONTH)), path)
+        merged = merged.select(*columns, _month().alias(MONTH))
+        if gone is not None:
+            merged = _without(merged, gone)
+        staged = stage(merged, path)
         if self._shared_new_ids(table, staged, months):
             discard(self.spark, staged)
             raise ValueError(f"{table}: a new key's id is already in use; refusing to write")
