@@ -20,6 +20,8 @@ from barwise.llm.text import ascii_lower, let
 #: One clause: at least one of its sets of trigrams must be present in full.
 Clause = frozenset[frozenset[str]]
 _MOST_STRINGS = 64
+#: Matches located in one go.
+_RUN = 64
 
 
 @dataclass(frozen=True)
@@ -128,26 +130,47 @@ def _allows(query: list[Clause], present: Column) -> Column:
 
 
 def _spans(text: Column, rule: SecretRule, order: int) -> Column:
-    """All matches of a rule as structs ``start``, ``order``, ``end``, ``kind``, in code points, the end exclusive."""
+    """All matches of a rule as structs ``start``, ``order``, ``end``, ``kind``, in code points, the end exclusive.
 
-    def located(parts: Column) -> Column:
-        begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,order:int,end:int,kind:string>>").alias("out"))
-
-        def step(state: Column, i: Column) -> Column:
-            found = F.get(parts["found"], i)
-            start = state["at"] + F.length(F.get(parts["between"], i))
-            end = start + F.length(found)
-            value = F.regexp_extract(found, rule.pattern, rule.group)
+    A match starts where the lengths before it add up to. Each step of such a running sum copies the array made so far,
+    so matches are taken in short runs: first where each run begins, then the matches within it.
+    """
+    nothing = F.array().cast("array<struct<start:int,order:int,end:int,kind:string>>")
+
+    def measured(parts: Column) -> Column:
+        """Per match: its distance from the match before, its length, and whether it is long enough to keep."""
+        return F.transform(parts["found"], lambda found, i: F.struct(
+            F.length(F.get(parts["between"], i)).alias("gap"), F.length(found).alias("length"),
+            (F.length(F.regexp_extract(found, rule.pattern, rule.group)) >= rule.least).alias("kept"),
+        ))
+
+    def located(matches: Column) -> Column:
+        def run(first: Column) -> Column:
+            return F.slice(matches, first, _RUN)
+
+        def next_run(starts: Column, first: Column) -> Column:
+            width = F.aggregate(run(first), F.lit(0), lambda total, m: total + m["gap"] + m["length"])
+            return F.concat(starts, F.array(F.element_at(starts, -1) + width))
+
+        def next_match(state: Column, match: Column) -> Column:
+            start = state["at"] + match["gap"]
+            end = start + match["length"]
             span = F.struct(start.alias("start"), F.lit(order).alias("order"), end.alias("end"), F.lit(rule.kind).alias("kind"))
-            kept = F.when(F.length(value) >= rule.least, F.array(span)).otherwise(F.slice(F.array(span), 1, 0))
-            return F.struct(end.alias("at"), F.concat(state["out"], kept).alias("out"))
+            out = F.when(match["kept"], F.concat(state["out"], F.array(span))).otherwise(state["out"])
+            return F.struct(end.alias("at"), out.alias("out"))
+
+        def spans(starts: Column) -> Column:
+            return F.flatten(F.transform(firsts, lambda first, i: F.aggregate(
+                run(first), F.struct(F.get(starts, i).alias("at"), nothing.alias("out")), next_match, lambda state: state["out"]
+            )))
 
-        return F.aggregate(F.sequence(F.lit(0), F.size(parts["found"]) - 1), begin, step, lambda state: state["out"])
+        firsts = F.sequence(F.lit(1), F.size(matches), F.lit(_RUN))
+        return let(F.aggregate(firsts, F.array(F.lit(0)), next_run), spans)
 
     parts = F.struct(
         F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0)).alias("found"), F.split(text, rule.pattern, -1).alias("between")
     )
-    return F.when(text.rlike(rule.pattern), let(parts, located))
+    return F.when(text.rlike(rule.pattern), let(let(parts, measured), located))
 
 
 def find_secrets(docs: DataFrame, rules: tuple[SecretRule, ...] = BASE_RULES + TOKEN_RULES, text: str = "text") -> DataFrame:

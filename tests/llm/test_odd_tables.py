@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import time
 
+import plain
 import pytest
 from pyspark.sql import functions as F
 
@@ -216,6 +217,20 @@ def test_trigram_queries():
     assert clauses and all(clauses)
 
 
+def test_secrets_in_long_lists(spark):
+    """Made-up credentials: more than one run of them in a text, some too short to count, and the known token formats."""
+    many = "é ".join(("token=" + "x" * (8 + k % 9)) if k % 3 else f"{k:016x}" for k in range(1000))
+    tokens = {
+        "hosting": "ghp_" + "a1B2" * 9, "chat": "xoxb-" + "1234567890-ab", "private_key": "-----BEGIN RSA PRIVATE KEY-----",
+    }
+    texts = [many, " ".join(tokens.values()), "ghp_" + "a" * 35 + " xoxb-123 -----BEGIN PUBLIC KEY-----"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [(s.start, s.order, s.end, s.kind) for s in r.spans] for r in secrets.find_secrets(docs).collect()}
+    assert found[0] == plain.secrets(many) and len(found[0]) > 700
+    assert {kind: texts[1][start:end] for start, _, end, kind in found[1]} == tokens
+    assert found[2] == []
+
+
 def test_boilerplate_lines_reject_a_document(spark):
     # Made-up pages of one host: a long footer on all of them, and little else on the first.
     footer = "all rights reserved by the owners of this site and by nobody else at all"
