@@ -223,7 +223,7 @@ def test_secrets_in_long_lists(spark):
     tokens = {
         "hosting": "ghp_" + "a1B2" * 9, "chat": "xoxb-" + "1234567890-ab", "private_key": "-----BEGIN RSA PRIVATE KEY-----",
     }
-    texts = [many, " ".join(tokens.values()), "ghp_" + "a" * 35 + " xoxb-123 -----BEGIN PUBLIC KEY-----"]
+    texts = [many, " ".join(tokens.values()), "ghp_" + "z" * 35 + " xoxb-123 -----BEGIN PUBLIC KEY-----"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r.doc_id: [(s.start, s.order, s.end, s.kind) for s in r.spans] for r in secrets.find_secrets(docs).collect()}
     assert found[0] == plain.secrets(many) and len(found[0]) > 700
