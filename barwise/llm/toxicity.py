@@ -4,7 +4,8 @@ The lexicon is a trie. Reading a word drives a Levenshtein automaton along all o
 each trie node reachable with the letters read so far and the fewest edits that lead there. States and their
 transitions are built when first met and kept, so most words cost one look-up per letter.
 
-The built-in terms are English. Stems of abuse in other languages are learned from labelled documents.
+The built-in terms are common English insults. Further terms, in any language, and the stems of their inflections are
+learned from labelled documents, which also tell which near words are harmless ("lower" isn't a misspelt "loser").
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -23,16 +24,19 @@ from barwise.llm.text import stored
 from barwise.session import materialize
 
 #: Terms of abuse in the lexicon.
-ABUSE = ("clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless")
+ABUSE = (
+    "asshole", "bastard", "clown", "cretin", "dickhead", "dimwit", "dipshit", "disgusting", "douchebag", "dumbass",
+    "fucker", "fucking", "halfwit", "idiot", "imbecile", "jackass", "loser", "lowlife", "moron", "motherfucker", "nitwit",
+    "numbskull", "pathetic", "scum", "scumbag", "shithead", "simpleton", "stupid", "trash", "worthless",
+)
 #: Words that report or discuss a term instead of aiming it at someone.
 REPORTING = frozenset(("called", "insult", "quote", "quoted", "said", "says", "slur", "term", "word", "wrote"))
 QUOTES = "\"'`«»‘’“”„"
 SIGNALS = ("direct", "misspelt", "quoted", "learned")
 #: Weights before any label is seen: the intercept, then one per signal. Labels pull away from these.
 PRIOR = (-3.0, 3.5, 2.5, 0.3, 2.0)
-#: Labelled documents to which a model is fitted at most, and the stems it learns at most.
+#: Labelled documents to which a model is fitted at most.
 FIT_DOCUMENTS = 10_000
-MOST_STEMS = 2_000
 STEM_LENGTHS = range(4, 10)
 _TERM = re.compile(r"\w+")
 _MEMO = 1_000_000
@@ -129,19 +133,33 @@ def context(words: list[re.Match], text: str, at: int, window: int) -> bool:
     return bool(opened) and any(c in QUOTES and not after[k + 1 : k + 2].isalnum() for k, c in enumerate(after))
 
 
-def signals(text: Column, stems: frozenset[str] = frozenset(), terms: Sequence[str] = ABUSE, window: int = 5) -> Column:
-    """A struct of counts per text: terms used directly, misspelt ones, quoted ones, and words with learned stems."""
+@dataclass(frozen=True)
+class Vocabulary:
+    """Terms of abuse, learned ones beside the built-in ones, word beginnings that mark abuse, and near words that don't."""
+
+    terms: frozenset[str] = frozenset(ABUSE)
+    learned: frozenset[str] = frozenset()
+    stems: frozenset[str] = frozenset()
+    harmless: frozenset[str] = frozenset()
+
+    def lexicon(self) -> FuzzyLexicon:
+        return FuzzyLexicon(sorted(self.terms | self.learned))
+
+
+def signals(text: Column, known: Vocabulary = Vocabulary(), window: int = 5) -> Column:
+    """A struct of counts per text: terms used directly, misspelt ones, quoted ones, and learned terms and stems."""
 
     @F.pandas_udf("direct int, misspelt int, quoted int, learned int")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         # A token can hold several words, since only ASCII splits it: a curly quote or a dash stays in it.
-        lexicon, clean, telling, hits = FuzzyLexicon(terms), set(), set(), {}
+        lexicon, clean, telling, hits = known.lexicon(), set(), set(), {}
 
         def kind(word: str) -> int | None:
-            edits = lexicon.edits(word)
-            if edits is not None:
-                return int(edits > 0)
-            return 3 if any(word[:n] in stems for n in STEM_LENGTHS) else None
+            if word in known.terms:
+                return 0
+            if word in known.learned or any(word[:n] in known.stems for n in STEM_LENGTHS):
+                return 3
+            return 1 if word not in known.harmless and lexicon.edits(word) is not None else None
 
         for texts in batches:
             out = np.zeros((len(texts), len(SIGNALS)), dtype=np.int32)
@@ -173,50 +191,64 @@ def _level(name: str) -> Column:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Logistic weights, the intercept first and then one per signal, and the learned stems."""
+    """Logistic weights, the intercept first and then one per signal, and the words that signals are found by."""
 
     weights: tuple[float, ...] = PRIOR
-    stems: frozenset[str] = frozenset()
+    vocabulary: Vocabulary = Vocabulary()
 
     def add_score(self, docs: DataFrame, text: str = "text", score: str = "score") -> DataFrame:
         """Add the probability, from 0 to 1, that a text is toxic. Nothing but the text is looked at."""
-        scored = docs.withColumn("_signals", signals(F.col(text), self.stems))
+        scored = docs.withColumn("_signals", signals(F.col(text), self.vocabulary))
         total = F.lit(self.weights[0])
         for name, weight in zip(SIGNALS, self.weights[1:]):
             total = total + F.lit(weight) * _level(name)
         return scored.withColumn(score, 1 / (1 + F.exp(-total))).drop("_signals")
 
 
-def learn_stems(labelled: DataFrame) -> frozenset[str]:
-    """Word beginnings of 4 to 9 letters that mark toxic documents, from a few labelled ones (``text``, ``toxic``).
+def learn_words(labelled: DataFrame) -> Vocabulary:
+    """The words of a few labelled documents (``text``, ``toxic``) that mark abuse, and those that only look like it.
 
-    A stem needs at least 6 documents, four fifths of them toxic, and an excess of 5 standard deviations.
+    A term or a beginning of 4 to 9 letters needs at least 6 documents, four fifths of them toxic, and an excess of 5
+    standard deviations. A word within a few edits of a term is harmless if most of its documents are clean.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             seen, toxic = Counter(), Counter()
             for text, label in zip(batch["text"], batch["toxic"]):
-                words = set(_TERM.findall((text or "").lower()))
-                own = {word[:n] for word in words for n in STEM_LENGTHS if len(word) >= n} | {""}
+                words = {word for word in _TERM.findall((text or "").lower()) if len(word) >= STEM_LENGTHS[0]}
+                own = {(word[:n], False) for word in words for n in STEM_LENGTHS if len(word) >= n}
+                own |= {(word, True) for word in words} | {("", False)}
                 seen.update(own)
                 if label:
                     toxic.update(own)
-            yield pd.DataFrame({"stem": list(seen), "n": list(seen.values()), "toxic": [toxic[stem] for stem in seen]})
-
-    counts = labelled.select("text", "toxic").mapInPandas(count, "stem string, n long, toxic long")
-    counts = materialize(counts.groupBy("stem").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic")).where("n > 5"))
-    whole = counts.where("stem = ''").first()
-    if not whole or not 0 < whole["toxic"] < whole["n"]:
-        return frozenset()
-    rate = whole["toxic"] / whole["n"]
+            rows = [(part, whole, n, toxic[part, whole]) for (part, whole), n in seen.items()]
+            yield pd.DataFrame(rows, columns=["part", "whole", "n", "toxic"])
+
+    counts = labelled.select("text", "toxic").mapInPandas(count, "part string, whole boolean, n long, toxic long")
+    counts = counts.groupBy("part", "whole").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
+    counts = materialize(counts.where("whole or n > 5"))
+    total = counts.where("part = ''").first()
+    if not total or not 0 < total["toxic"] < total["n"]:
+        return Vocabulary()
+    rate = total["toxic"] / total["n"]
     excess = (F.col("toxic") - rate * F.col("n")) / F.sqrt(rate * (1 - rate) * F.col("n"))
-    telling = counts.where((F.col("toxic") >= 0.8 * F.col("n")) & (excess > 5)).orderBy(excess.desc(), "stem").limit(MOST_STEMS)
-    return frozenset(row["stem"] for row in telling.collect())
+    telling = counts.where((F.col("n") > 5) & (F.col("toxic") >= 0.8 * F.col("n")) & (excess > 5)).collect()
+    learned, stems = (frozenset(row["part"] for row in telling if row["whole"] == whole) for whole in (True, False))
+    known = Vocabulary(learned=learned, stems=stems)
+
+    @F.pandas_udf("boolean")
+    def near(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        lexicon = known.lexicon()
+        for words in batches:
+            yield words.map(lambda word: lexicon.edits(word) is not None).astype(bool)
+
+    alike = counts.where("whole and 2 * toxic < n").where(near("part")).select("part").collect()
+    return replace(known, harmless=frozenset(row["part"] for row in alike))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, strength: float = 1.0) -> ToxicityModel:
-    """Learn stems and fit weights to labelled documents (``labels``: ``doc_id``, ``toxic``), by Newton's method.
+    """Learn words and fit weights to labelled documents (``labels``: ``doc_id``, ``toxic``), by Newton's method.
 
     Of more than 10,000 labels a fixed sample by hash is used. Its rows are counted per distinct combination of
     levels before they reach the driver. ``strength`` is how firmly the prior weights are held; without labels
@@ -225,8 +257,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, strength: float = 1.0) -> T
     labels = labels.where("toxic is not null").select("doc_id", "toxic")
     sample = F.broadcast(labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(FIT_DOCUMENTS))
     labelled = stored(docs.select("doc_id", "text").join(sample, "doc_id").select("text", "toxic").repartition(32))
-    stems = learn_stems(labelled)
-    counted = labelled.select("toxic", signals(F.col("text"), stems).alias("_signals"))
+    words = learn_words(labelled)
+    counted = labelled.select("toxic", signals(F.col("text"), words).alias("_signals"))
     cells = counted.groupBy(*[_level(name).alias(name) for name in SIGNALS]).agg(
         F.count("*").alias("n"), F.sum("toxic").alias("toxic")
     ).toPandas()
@@ -241,7 +273,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, strength: float = 1.0) -> T
         weights = weights + np.clip(change, -2, 2)
         if np.abs(change).max() < 1e-9:
             break
-    return ToxicityModel(tuple(float(w) for w in weights), stems)
+    return ToxicityModel(tuple(float(w) for w in weights), words)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, limit: float = 0.5) -> DataFrame:

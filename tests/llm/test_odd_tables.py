@@ -217,6 +217,16 @@ def test_trigram_queries():
     assert clauses and all(clauses)
 
 
+def test_misspelt_learned_terms_are_found(spark):
+    """Made-up labels: an invented insult in toxic texts, and a harmless word that differs from it in one letter."""
+    rows = [("du " + ("blorfnak" if k % 4 == 0 else "blorfnek") + f" w{k}", int(k % 4 == 0)) for k in range(200)]
+    known = toxicity.learn_words(spark.createDataFrame(rows, "text string, toxic int"))
+    assert known.learned == {"blorfnak"} and known.harmless == {"blorfnek"}
+    texts = ["blorfnak", "blorfnk", "blorfnek", "blorfnakken", "lower"]
+    found = spark.createDataFrame([(t,) for t in texts], "text string").select(toxicity.signals(F.col("text"), known).alias("s")).collect()
+    assert [(r.s.misspelt, r.s.learned) for r in found[:4]] == [(0, 1), (1, 0), (0, 0), (0, 1)]
+
+
 def test_secrets_in_long_lists(spark):
     """Made-up credentials: more than one run of them in a text, some too short to count, and the known token formats."""
     many = "é ".join(("token=" + "x" * (8 + k % 9)) if k % 3 else f"{k:016x}" for k in range(1000))
