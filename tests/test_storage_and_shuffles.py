@@ -34,3 +34,10 @@ def test_lines_with_separators_and_missing_cells_keep_their_texts(spark):
 def test_lines_are_neither_sorted_nor_joined_to_a_broadcast(spark):
     plan = _plan(landed_bars(*_landed(spark, [["2025-01-02", "1", "3"]])))
     assert "ShuffledHashJoin" in plan and "BroadcastHashJoin" not in plan and "SortMergeJoin" not in plan
+
+
+def test_only_lines_with_a_repeated_hash_are_compared_whole(spark):
+    _, rows = _landed(spark, [["2025-01-02", "1", "3"], ["2025-01-03", "1", "3"]])
+    found = duplicate_landings(rows.union(rows.where("line_no = 1")))
+    assert [(r.line_no, r.copies) for r in found.collect()] == [(1, 2)]
+    assert "LeftSemi" in _plan(found)
