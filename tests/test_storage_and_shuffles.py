@@ -36,6 +36,18 @@ def test_lines_are_neither_sorted_nor_joined_to_a_broadcast(spark):
     assert "ShuffledHashJoin" in plan and "BroadcastHashJoin" not in plan and "SortMergeJoin" not in plan
 
 
+def test_known_bars_are_found_without_pairing_requests_and_versions(spark):
+    day, hour = dt.date(2025, 1, 2), dt.timedelta(hours=1)
+    versions = [(day, "AAA", AT + k * hour, AT + (k + 1) * hour if k < 9 else None, *[float(k)] * 6) for k in range(10)]
+    schema = "date date, ticker string, valid_from timestamp_ntz, valid_to timestamp_ntz, " + ", ".join(f"{c} double" for c in BAR_VALUES)
+    requests = [(k, AT + (k - 1) * hour, ["AAA", "BBB"], day, day + dt.timedelta(days=1)) for k in range(13)]
+    asked = spark.createDataFrame(requests, "run_id long, known_at timestamp_ntz, tickers array<string>, range_start date, range_end date")
+    found = bars_known_at(materialize(spark.createDataFrame(versions, schema)), asked)
+    assert {r.run_id: r.close for r in found.collect()} == {k: float(min(k - 1, 9)) for k in range(1, 13)}
+    joins = [line for line in _plan(found).splitlines() if "Join" in line]
+    assert joins and not any("valid_from" in line or "known_at" in line for line in joins)
+
+
 def test_only_lines_with_a_repeated_hash_are_compared_whole(spark):
     _, rows = _landed(spark, [["2025-01-02", "1", "3"], ["2025-01-03", "1", "3"]])
     found = duplicate_landings(rows.union(rows.where("line_no = 1")))
