@@ -36,6 +36,14 @@ def test_lines_are_neither_sorted_nor_joined_to_a_broadcast(spark):
     assert "ShuffledHashJoin" in plan and "BroadcastHashJoin" not in plan and "SortMergeJoin" not in plan
 
 
+def test_bars_move_once_to_find_their_versions(spark):
+    bars = spark.createDataFrame(
+        [(dt.date(2025, 1, 2), "AAA", AT, 1, 1, *[1.0] * 6)],
+        "date date, ticker string, delivered_at timestamp_ntz, file_id long, line_no int, " + ", ".join(f"{c} double" for c in BAR_VALUES),
+    )
+    assert _plan(bar_versions(bars)).count("Exchange hashpartitioning") == 1
+
+
 def test_known_bars_are_found_without_pairing_requests_and_versions(spark):
     day, hour = dt.date(2025, 1, 2), dt.timedelta(hours=1)
     versions = [(day, "AAA", AT + k * hour, AT + (k + 1) * hour if k < 9 else None, *[float(k)] * 6) for k in range(10)]
