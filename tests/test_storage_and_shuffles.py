@@ -22,6 +22,13 @@ def _landed(spark, lines):
     return files, spark.createDataFrame([(1, "AAA", k, cells) for k, cells in enumerate(lines)], VENDOR_ROWS)
 
 
+def test_materialize_stores_columns(spark):
+    rows = spark.range(1000).select("id", F.lit("the same text").alias("text"))
+    stored = materialize(rows)
+    assert stored.inputFiles() and all(name.endswith(".parquet") for name in stored.inputFiles())
+    assert sorted(stored.collect()) == sorted(rows.collect())
+
+
 def test_lines_with_separators_and_missing_cells_keep_their_texts(spark):
     lines = [["2025-01-02", "1|2", "3"], ["2025-01-03", None, "4"], ["2025-01-04", "5", ""], ["2025-01-05", "6"], []]
     files, rows = _landed(spark, lines)
