@@ -129,11 +129,12 @@ def candidate_pairs(codes: DataFrame, tables: HammingTables) -> DataFrame:
     """Pairs ``a``, ``b`` of ``node`` that meet in a table and are close by code, but share no ``core``.
 
     A bucket of more than ``PART`` rows is dealt into parts, and each two parts meet in a group of their own.
+    The rows of all tables are never broadcast: the planner takes them for as small as the codes that they come from.
     """
     keyed = codes.select("node", "code", "core", F.explode(tables.keys(F.col("code"))).alias("k")).select("node", "code", "core", "k.*")
     sizes = keyed.groupBy("t", "key").count().where("count > 1")
     parts = F.ceil(F.col("count") / PART).cast("int")
-    dealt = keyed.join(sizes, ["t", "key"]).select("*", parts.alias("parts")).withColumn(
+    dealt = keyed.hint("merge").join(sizes, ["t", "key"]).select("*", parts.alias("parts")).withColumn(
         "own", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
     )
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
@@ -243,7 +244,7 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.9) -> DataFrame:
     tables = HammingTables.fitting(searched.count(), threshold)
     pairs = stored(candidate_pairs(searched, tables))
     a, b = (distinct.select(F.col("node").alias(x), F.col("embedding").alias(f"v{x}"), F.col("copies").alias(f"n{x}")) for x in "ab")
-    links = stored(pairs.join(a, "a").join(b, "b").where(cosine(F.col("va"), F.col("vb")) >= threshold).select("a", "b", "na", "nb"))
+    links = stored(pairs.hint("merge").join(a, "a").join(b, "b").where(cosine(F.col("va"), F.col("vb")) >= threshold).select("a", "b", "na", "nb"))
     both = links.select("a", "nb").union(links.select("b", "na")).groupBy(F.col("a").alias("node")).agg(F.sum("nb").alias("beyond"))
     stars = members.join(cores, "core").select(F.col("node").alias("a"), F.col("centre").alias("b"))
     components = connected_components(links.select("a", "b").union(stars))

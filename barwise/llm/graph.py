@@ -19,7 +19,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Alternates two steps until nothing changes: each node hands its larger neighbours, then its smaller ones, to
     the smallest node it knows. Every component shrinks to a star in a number of steps that grows with the
     logarithm of its size. A node with very many links is only ever a partly aggregated minimum or the many side
-    of a join. The minima are stored first, so that adaptive execution is free to split that join. Links with a NULL end and links from a node to itself are ignored.
+    of a join. The minima are stored first, so that adaptive execution is free to split that join. No side is broadcast:
+    ids take many times the memory of their compressed files, by which the planner would judge them. Links with a NULL
+    end and links from a node to itself are ignored.
     """
     edges = materialize(
         edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
@@ -28,10 +30,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while before[0]:
         both = edges.union(edges.select("b", "a"))
         least = materialize(both.groupBy("a").agg(F.min("b").alias("low")))
-        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.least("a", "low").alias("b"))
+        large = both.join(least.hint("merge"), "a").where("b > a").select(F.col("b").alias("a"), F.least("a", "low").alias("b"))
         large = materialize(large.distinct())
         least = materialize(large.groupBy("a").agg(F.min("b").alias("low")))
-        small = large.join(least, "a").where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        small = large.join(least.hint("merge"), "a").where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
         edges = materialize(small.union(least).distinct())
         after = _state(edges)
         if after == before:

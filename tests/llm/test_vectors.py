@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barwise.llm import embedding_dedup, queries, vector_codes
+from barwise.llm.text import stored
 
 SCHEMA = "vec_id long, embedding array<float>, label int, node long, core int, code string"
 
@@ -156,3 +157,9 @@ def test_pairs_of_large_groups_come_in_slices(monkeypatch):
     group = np.repeat(np.arange(len(sizes)), sizes).tolist()
     assert len(slices) > 20
     assert sorted(found) == [(i, j) for i in range(41) for j in range(i + 1, 41) if group[i] == group[j]]
+
+
+def test_rows_of_all_tables_are_not_broadcast(spark):
+    codes = stored(spark.range(100).select(F.col("id").alias("node"), F.xxhash64("id").alias("code"), F.lit(-1).alias("core")))
+    pairs = embedding_dedup.candidate_pairs(codes, embedding_dedup.HammingTables.fitting(100, 0.9))
+    assert "BroadcastHashJoin" not in pairs._jdf.queryExecution().executedPlan().toString()
