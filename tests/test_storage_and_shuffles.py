@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from barwise.operators.deliveries import BAR_VALUES, bar_versions, bars_known_at, duplicate_landings
+from barwise.plans import loads
 from barwise.session import materialize
 from barwise.sources.landed import cell_texts, landed_bars
 from barwise.tables import LANDED_FILES, VENDOR_ROWS
@@ -68,3 +69,7 @@ def test_only_lines_with_a_repeated_hash_are_compared_whole(spark):
     found = duplicate_landings(rows.union(rows.where("line_no = 1")))
     assert [(r.line_no, r.copies) for r in found.collect()] == [(1, 2)]
     assert "LeftSemi" in _plan(found)
+
+
+def test_merge_reads_landed_lines_once(spark, odd):
+    assert "vendor_rows" not in _plan(loads.merge_by_key(spark, odd))
