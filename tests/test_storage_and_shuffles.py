@@ -71,5 +71,13 @@ def test_only_lines_with_a_repeated_hash_are_compared_whole(spark):
     assert "LeftSemi" in _plan(found)
 
 
+def test_bars_carry_columns_of_their_file_without_another_join(spark):
+    files, rows = _landed(spark, [["2025-01-02", "1", "3"]])
+    bars = landed_bars(files.withColumn("started_at", F.col("delivered_at")), rows, ["started_at"])
+    assert bars.first().started_at == AT
+    assert _plan(bars).count("Join") == 1
+
+
 def test_merge_reads_landed_lines_once(spark, odd):
     assert "vendor_rows" not in _plan(loads.merge_by_key(spark, odd))
+
