@@ -2,10 +2,11 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from barwise.operators.deliveries import BAR_VALUES, bar_versions, bars_known_at, duplicate_landings
-from barwise.plans import loads
+from barwise.plans import jobs, loads
 from barwise.session import materialize
 from barwise.sources.landed import cell_texts, landed_bars
 from barwise.tables import LANDED_FILES, VENDOR_ROWS
@@ -81,3 +82,10 @@ def test_bars_carry_columns_of_their_file_without_another_join(spark):
 def test_merge_reads_landed_lines_once(spark, odd):
     assert "vendor_rows" not in _plan(loads.merge_by_key(spark, odd))
 
+
+@pytest.mark.parametrize("job", [loads.withdraw_run])
+def test_jobs_after_a_replay_use_its_bars(spark, odd, job, monkeypatch):
+    scans, scan = [], jobs.L.landed_bars
+    monkeypatch.setattr(jobs.L, "landed_bars", lambda *args: scans.append(args) or scan(*args))
+    job(spark, odd)
+    assert len(scans) == 1
