@@ -83,7 +83,7 @@ def test_merge_reads_landed_lines_once(spark, odd):
     assert "vendor_rows" not in _plan(loads.merge_by_key(spark, odd))
 
 
-@pytest.mark.parametrize("job", [loads.withdraw_run])
+@pytest.mark.parametrize("job", [loads.withdraw_run, loads.salvage_failed_batches])
 def test_jobs_after_a_replay_use_its_bars(spark, odd, job, monkeypatch):
     scans, scan = [], jobs.L.landed_bars
     monkeypatch.setattr(jobs.L, "landed_bars", lambda *args: scans.append(args) or scan(*args))
