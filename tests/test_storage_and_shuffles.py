@@ -89,3 +89,10 @@ def test_jobs_after_a_replay_use_its_bars(spark, odd, job, monkeypatch):
     monkeypatch.setattr(jobs.L, "landed_bars", lambda *args: scans.append(args) or scan(*args))
     job(spark, odd)
     assert len(scans) == 1
+
+
+def test_scheduled_loads_share_their_parsed_bars(spark, sf001, monkeypatch):
+    scans, scan = [], jobs.L.landed_bars
+    monkeypatch.setattr(jobs.L, "landed_bars", lambda *args: scans.append(args) or scan(*args))
+    assert all(r.equal for r in loads.history_equivalence(spark, sf001).collect())
+    assert len(scans) == 1
