@@ -163,11 +163,10 @@ class MetricLog:
         newest = F.max(F.struct("delivery_day", "close")).alias("_n")
         return rows.groupBy(*KEY).agg(newest).select(*KEY, "_n.close").where("close is not null")
 
-    def _new_closes(self, files: DataFrame, vendor_rows: DataFrame) -> DataFrame:
+    def _new_closes(self, bars: DataFrame) -> DataFrame:
         """Per delivery day, the bars whose close differs from what it was before that day; NULL where it is gone."""
-        bars = landed_bars(files, within_file_range(vendor_rows, files)).where("date is not null")
         last = F.max(F.struct("delivered_at", "file_id", "line_no", "close")).alias("_b")
-        daily = bars.groupBy(F.to_date("delivered_at").alias("delivery_day"), *KEY).agg(last)
+        daily = bars.where("date is not null").groupBy(F.to_date("delivered_at").alias("delivery_day"), *KEY).agg(last)
         daily = materialize(daily.select("delivery_day", *KEY, rounded_4_or_fail(F.col("_b.close"), "close").cast("double").alias("close")))
         span = daily.agg(F.min("date"), F.max("date")).first()
         current = self.closes(*span).join(daily.select(*KEY).distinct(), KEY, "left_semi")
@@ -175,16 +174,26 @@ class MetricLog:
         before = F.lag("close").over(Window.partitionBy(*KEY).orderBy("delivery_day"))
         return known.withColumn("_before", before).where("delivery_day is not null and not close <=> _before").drop("_before")
 
-    def advance(self, landed_files: DataFrame, vendor_rows: DataFrame, upto: dt.date | None = None) -> None:
-        """Apply all delivery days after the last completed start, through ``upto`` if it is given."""
+    def advance(
+        self, landed_files: DataFrame, vendor_rows: DataFrame, upto: dt.date | None = None, parsed: DataFrame | None = None
+    ) -> None:
+        """Apply all delivery days after the last completed start, through ``upto`` if it is given.
+
+        ``parsed`` holds the bars of all these files, stored, if they are known already; several starts can share it.
+        """
         starts = self.starts()
         day = F.to_date("delivered_at")
-        files = landed_files.where(day > F.lit(starts[-1][1])) if starts else landed_files
-        files = files if upto is None else files.where(day <= F.lit(upto))
+
+        def due(rows: DataFrame) -> DataFrame:
+            rows = rows.where(day > F.lit(starts[-1][1])) if starts else rows
+            return rows if upto is None else rows.where(day <= F.lit(upto))
+
+        files = due(landed_files)
         newest = files.agg(F.max(day)).first()[0]
         if newest is None:
             return
-        bars = materialize(self._new_closes(files, vendor_rows))
+        delivered = landed_bars(files, within_file_range(vendor_rows, files)) if parsed is None else due(parsed)
+        bars = materialize(self._new_closes(delivered))
         states = self._steps().where("state is not null").groupBy("ticker").agg(F.max(F.struct("delivery_day", "state")).alias("_s"))
         states = states.select("ticker", "_s.state").join(bars.select("ticker").distinct(), "ticker", "left_semi")
         revised = bars.groupBy("ticker").agg(F.min("date").alias("first")).join(states, "ticker").where("first <= state.last_date")

@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from barwise.operators.deliveries import BAR_VALUES, bar_versions, bars_known_at, duplicate_landings
-from barwise.plans import jobs, loads
+from barwise.plans import analysis, jobs, loads
 from barwise.session import materialize
 from barwise.sources.landed import cell_texts, landed_bars
+from barwise.streaming import metric_log
 from barwise.tables import LANDED_FILES, VENDOR_ROWS
 
 AT = dt.datetime(2025, 1, 2)
@@ -96,3 +97,11 @@ def test_scheduled_loads_share_their_parsed_bars(spark, sf001, monkeypatch):
     monkeypatch.setattr(jobs.L, "landed_bars", lambda *args: scans.append(args) or scan(*args))
     assert all(r.equal for r in loads.history_equivalence(spark, sf001).collect())
     assert len(scans) == 1
+
+
+def test_starts_of_the_metric_log_share_their_parsed_bars(spark, odd, monkeypatch):
+    def parse_again(*_):
+        raise AssertionError("lines were parsed again")
+
+    monkeypatch.setattr(metric_log, "landed_bars", parse_again)
+    assert analysis.incremental_indicators(spark, odd).count() > 0
