@@ -17,7 +17,7 @@ from barwise.operators import deliveries as D
 from barwise.operators import quality as Q
 from barwise.operators import ranges as R
 from barwise.plans import sqltext as S
-from barwise.session import materialize, scratch_root
+from barwise.session import scratch_root
 from barwise.sources import landed as L
 from barwise.tables import SourceTables
 
@@ -168,14 +168,12 @@ def enforce_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed bars set aside by a row rule, with the reason, read back from the quarantine table.
+    """Landed bars set aside by a row rule, with the reason, read back from their partition.
 
     The clean bars that remain are written next to it, ready to load.
     """
-    bars = materialize(_scan(SourceTables(spark, data_dir)))  # parsed once for both tables
-    root = scratch_root(spark)
-    Q.set_aside(bars, f"{root}/quarantine").write.parquet(f"{root}/clean")
-    return spark.read.parquet(f"{root}/quarantine").select("file_id", "line_no", "reason")
+    rejected, _ = Q.set_aside(_scan(SourceTables(spark, data_dir)), f"{scratch_root(spark)}/judged_bars")
+    return rejected.select("file_id", "line_no", "reason")
 
 
 # --- reference SQL -------------------------------------------------------------------------

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barwise.operators.deliveries import BAR_VALUES, bar_versions, bars_known_at, duplicate_landings
+from barwise.operators.quality import set_aside
 from barwise.plans import analysis, jobs, loads
 from barwise.session import materialize
 from barwise.sources.landed import cell_texts, landed_bars
@@ -105,3 +106,17 @@ def test_starts_of_the_metric_log_share_their_parsed_bars(spark, odd, monkeypatc
 
     monkeypatch.setattr(metric_log, "landed_bars", parse_again)
     assert analysis.incremental_indicators(spark, odd).count() > 0
+
+
+def test_rejected_and_clean_bars_are_written_in_one_pass(spark, tmp_path):
+    day = dt.date(2025, 1, 2)
+    rows = [(1, day, "AAA", 5.0, None), (2, None, "AAA", 5.0, 1.0), (3, day, "AAA", -1.0, 1.0), (4, day, "AAA", 5.0, -1.0)]
+    parsed = spark.sparkContext.accumulator(0)
+    rdd = spark.sparkContext.parallelize(rows, 1).map(lambda row: parsed.add(1) or row)
+    bars = spark.createDataFrame(rdd, "line_no int, date date, ticker string, close double, volume double")
+    rejected, clean = set_aside(bars, f"{tmp_path}/judged")
+    assert {r.line_no: r.reason for r in rejected.collect()} == {2: "null_date", 3: "negative_close", 4: "negative_volume"}
+    assert clean.columns == bars.columns and [r.line_no for r in clean.collect()] == [1]
+    assert parsed.value == len(rows)
+    rejected, clean = set_aside(bars.where("line_no = 1"), f"{tmp_path}/all_clean")
+    assert rejected.count() == 0 and clean.count() == 1
