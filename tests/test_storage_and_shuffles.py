@@ -5,11 +5,11 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from barwise.operators.deliveries import BAR_VALUES, bar_versions, bars_known_at, duplicate_landings
+from barwise.operators.deliveries import BAR_VALUES, bar_versions, bars_known_at, duplicate_landings, latest_delivery
 from barwise.operators.quality import set_aside
-from barwise.plans import analysis, jobs, loads
+from barwise.plans import analysis, audit, jobs, loads
 from barwise.session import materialize
-from barwise.sources.landed import cell_texts, landed_bars
+from barwise.sources.landed import cell_texts, current_bars, landed_bars
 from barwise.streaming import metric_log
 from barwise.tables import LANDED_FILES, VENDOR_ROWS
 
@@ -47,6 +47,31 @@ def test_lines_are_neither_sorted_nor_joined_to_a_broadcast(spark):
     assert "ShuffledHashJoin" in plan and "BroadcastHashJoin" not in plan and "SortMergeJoin" not in plan
 
 
+def test_current_bars_are_those_of_the_latest_delivery(spark):
+    """Made-up files: an older one, one with a date in another column, two delivered at once, a failed one and another ticker."""
+    hour, layout = dt.timedelta(hours=1), ["Date", "Close", "Volume"]
+    files = [
+        (1, 1, "AAA", AT, "ok", None, layout), (2, 1, "AAA", AT + hour, "ok", None, ["Close", "Note", "Date"]),
+        (3, 1, "AAA", AT + hour, "ok", None, layout), (4, 1, "AAA", AT + 2 * hour, "error", None, layout), (5, 1, "BBB", AT, "ok", None, layout),
+    ]
+    lines = [(f, "AAA", n, [f"2025-01-{day}", str(f), str(n)]) for f in (1, 3, 4, 5) for n, day in enumerate(["30", "31", "31", "bad"]) if f != 3 or n]
+    lines += [(1, "AAA", 9, ["2025-02-01", "1", "9"]), *[(2, "AAA", n, ["2", "2025-02-01", f"2025-01-{day}"]) for n, day in enumerate(["29", "30", "31"])]]
+    files, rows = spark.createDataFrame(files, LANDED_FILES), spark.createDataFrame(lines, VENDOR_ROWS)
+    current = current_bars(files, rows)
+    kept = sorted((r.ticker, r.date.isoformat(), r.file_id) for r in current.collect())
+    assert kept == [
+        ("AAA", "2025-01-29", 2), ("AAA", "2025-01-30", 2), ("AAA", "2025-01-31", 3), ("AAA", "2025-01-31", 3), ("AAA", "2025-02-01", 1),
+        ("BBB", "2025-01-30", 5), ("BBB", "2025-01-31", 5), ("BBB", "2025-01-31", 5),
+    ]
+    latest = [sorted(latest_delivery(bars).drop("deliveries").collect()) for bars in (current, landed_bars(files, rows))]
+    assert latest[0] == latest[1]
+
+
+@pytest.mark.parametrize("job", [audit.bar_anomalies])
+def test_only_current_bars_are_compared(spark, odd, job):
+    assert "_current" in _plan(job(spark, odd))
+
+
 def test_bars_move_once_to_find_their_versions(spark):
     bars = spark.createDataFrame(
         [(dt.date(2025, 1, 2), "AAA", AT, 1, 1, *[1.0] * 6)],
